@@ -88,3 +88,70 @@ FILTERED_CTE = f"""filtered AS (
 ), labelled AS (
   SELECT article_id, url, date_time, {sentiment_sql('filtered_words')} AS sentiment FROM filtered
 )"""
+
+
+_M = "4294967295::UBIGINT"
+
+
+def _mul(a: str, c: str) -> str:
+    return f"((({a}) * {c}::UBIGINT) & {_M})"
+
+
+def _rotl(x: str, r: int) -> str:
+    return f"(((({x}) << {r}) | (({x}) >> {32 - r})) & {_M})"
+
+
+def _mix_k(k: str) -> str:
+    return _mul(_rotl(_mul(k, "3432918353"), 15), "461845907")
+
+
+def _byte(t: str, i: str) -> str:
+    return f"ascii(substr({t}, {i}, 1))::UBIGINT"
+
+
+def hashed_terms_ctes(terms_query: str, num_features: int = 1000) -> str:
+    """CTEs ending in ``buckets(term, bucket)``: standard MurmurHash3 x86-32
+    (seed 42) of each ASCII term, as a signed int, modulo ``num_features``
+    as a non-negative value -- the bucket rule of Spark ML's HashingTF."""
+    t = "term"
+    blocks = (f"list_transform(range(length({t}) // 4), lambda i: {_byte(t, '4*i+1')} | "
+              f"({_byte(t, '4*i+2')} << 8) | ({_byte(t, '4*i+3')} << 16) | "
+              f"({_byte(t, '4*i+4')} << 24))")
+    step = f"((({_rotl('xor(h, ' + _mix_k('k') + ')', 13)}) * 5 + 3864292196) & {_M})"
+    aligned = f"((length({t}) // 4) * 4)"
+    tail = (f"(CASE WHEN length({t}) % 4 >= 1 THEN {_byte(t, aligned + '+1')} ELSE 0::UBIGINT END"
+            f" | CASE WHEN length({t}) % 4 >= 2 THEN {_byte(t, aligned + '+2')} << 8"
+            f" ELSE 0::UBIGINT END"
+            f" | CASE WHEN length({t}) % 4 >= 3 THEN {_byte(t, aligned + '+3')} << 16"
+            f" ELSE 0::UBIGINT END)")
+    return f"""hterms AS ({terms_query}),
+h1 AS (SELECT term, xor(xor(list_reduce({blocks}, lambda h, k: {step}, 42::UBIGINT),
+                            {_mix_k('tail_k')}), length(term)::UBIGINT) AS h
+       FROM (SELECT term, {tail} AS tail_k FROM hterms)),
+h2 AS (SELECT term, xor(h, h >> 16) AS h FROM h1),
+h3 AS (SELECT term, {_mul('h', '2246822507')} AS h FROM h2),
+h4 AS (SELECT term, xor(h, h >> 13) AS h FROM h3),
+h5 AS (SELECT term, {_mul('h', '3266489909')} AS h FROM h4),
+h6 AS (SELECT term, xor(h, h >> 16) AS h FROM h5),
+buckets AS (
+  SELECT term, ((((CASE WHEN h >= 2147483648 THEN h::BIGINT - 4294967296 ELSE h::BIGINT END)
+                  % {num_features}) + {num_features}) % {num_features})::INT AS bucket
+  FROM h6)"""
+
+
+TFIDF_CTES = f"""{FILTERED_CTE}, toks AS (
+  SELECT article_id, unnest({tokenize_sql('filtered_words')}) AS term FROM filtered
+), {hashed_terms_ctes('SELECT DISTINCT term FROM toks')},
+tf AS (
+  SELECT t.article_id, b.bucket, count(*)::DOUBLE AS count
+  FROM toks t JOIN buckets b USING (term) GROUP BY ALL
+), idf AS (
+  SELECT r.range::INT AS bucket, coalesce(d.doc_freq, 0)::BIGINT AS doc_freq,
+         ln(((SELECT count(*) FROM stored_articles) + 1.0) / (coalesce(d.doc_freq, 0) + 1.0))
+           AS idf
+  FROM range(1000) r
+  LEFT JOIN (SELECT bucket, count(*) AS doc_freq FROM tf GROUP BY bucket) d
+    ON d.bucket = r.range
+), w AS (
+  SELECT tf.article_id, tf.bucket, tf.count * idf.idf AS weight FROM tf JOIN idf USING (bucket)
+)"""

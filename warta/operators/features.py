@@ -103,3 +103,31 @@ def top_terms(store: DataFrame, k: int = 50) -> DataFrame:
         F.row_number().over(Window.orderBy(F.desc("doc_freq"), F.desc("tf"), F.asc("term")))
         .cast("int").alias("rank"),
         "term", "doc_freq", "tf")
+
+
+def characteristic_terms(store: DataFrame, labels: DataFrame, k: int = 10) -> DataFrame:
+    """The k terms most over-represented in each group of articles.
+
+    A term's score in group g is its document share in g minus its share in
+    all articles; ties go to more documents in g, then to the term.  Both
+    document-frequency tables are partial aggregations over distinct
+    (article, term) pairs, and ``row_number() <= k`` gets a partial
+    window-group limit before its shuffle.
+    """
+    terms = (article_words(store).select("article_id", F.explode(F.array_distinct("words"))
+                                         .alias("term"))
+             .where(F.col("term") != ""))
+    labelled = terms.join(labels, "article_id")
+    group_df = labelled.groupBy("cluster", "term").agg(F.count(F.lit(1)).alias("doc_freq"))
+    all_df = terms.groupBy("term").agg(F.count(F.lit(1)).alias("all_doc_freq"))
+    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_group"))
+    n_all = labels.count()
+    scored = (group_df.join(all_df, "term").join(F.broadcast(sizes), "cluster")
+              .withColumn("share", F.col("doc_freq") / F.col("n_group"))
+              .withColumn("share_overall", F.col("all_doc_freq") / F.lit(float(n_all)))
+              .withColumn("score", F.col("share") - F.col("share_overall")))
+    rank = F.row_number().over(Window.partitionBy("cluster").orderBy(
+        F.desc("score"), F.desc("doc_freq"), F.asc("term")))
+    return (scored.withColumn("rank", rank).where(F.col("rank") <= k)
+            .select("cluster", F.col("rank").cast("int").alias("rank"), "term", "doc_freq",
+                    "share", "share_overall", "score"))
