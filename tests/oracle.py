@@ -50,6 +50,6 @@ def assert_matches(df, tables_dir: str, sql: str, digits: int = 6, ordered: bool
             [tuple(_norm(v, digits) for v in r) for r in expected]
     a, b = normalized(got, digits), normalized(expected, digits)
     if a != b:
-        missing = [r for r in b if r not in a][:5]
-        extra = [r for r in a if r not in b][:5]
+        missing = [repr(r)[:300] for r in b if r not in a][:3]
+        extra = [repr(r)[:300] for r in a if r not in b][:3]
         raise AssertionError(f"{len(a)} vs {len(b)} rows; missing {missing}; extra {extra}")

@@ -37,7 +37,12 @@ def export_articles_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_articles(spark, stored_articles(spark, tables_dir), work_dir(spark, "csv"))
 
 
-EXPORT_ARTICLES_CSV_SQL = "SELECT * FROM stored_articles"
+# A CSV field holds no difference between '' and NULL; both read back as NULL.
+EXPORT_ARTICLES_CSV_SQL = """
+SELECT article_id, nullif(url, '') AS url, nullif(title, '') AS title,
+       nullif(reporter, '') AS reporter, nullif(editor, '') AS editor,
+       nullif(date_time, '') AS date_time, nullif(content, '') AS content, saved_at
+FROM stored_articles"""
 
 
 def import_articles(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:

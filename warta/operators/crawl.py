@@ -19,7 +19,11 @@ from warta.operators.html import DEFAULT_PROFILE, SiteProfile, parse_index_pages
 
 NEWEST_DAY = dt.date(2024, 5, 17)
 OLDEST_DAY = dt.date(2024, 1, 17)
-CRAWL_ORDER = [F.desc("day"), F.asc("page_no"), F.asc("link_pos")]
+
+
+def crawl_order():
+    """Crawl order: newest day first, then index page, then position on the page."""
+    return [F.desc("day"), F.asc("page_no"), F.asc("link_pos")]
 
 
 def crawl_sites(index_pages: DataFrame) -> DataFrame:
@@ -232,7 +236,7 @@ def newest_articles(kept: DataFrame, max_articles: int = 10) -> DataFrame:
     ``row_number() <= n`` is planned with a partial window-group limit before
     the shuffle, so at most n rows per site and task move.
     """
-    rank = F.row_number().over(Window.partitionBy("site").orderBy(*CRAWL_ORDER))
+    rank = F.row_number().over(Window.partitionBy("site").orderBy(*crawl_order()))
     return kept.withColumn("rank", rank).where(F.col("rank") <= max_articles)
 
 
