@@ -59,23 +59,11 @@ def tokenize(c: Column) -> Column:
             .otherwise(F.split(without_tail, WHITESPACE_CLASS, -1)))
 
 
-def remove_stop_words(tokens: Column, stop_words: tuple[str, ...] | list[str] = ENGLISH_STOP_WORDS
-                      ) -> Column:
-    """Drop tokens equal to a stop word, ignoring case; order and repeats stay."""
-    words = F.array(*[F.lit(w.lower()) for w in dict.fromkeys(stop_words)])
-    return F.filter(tokens, lambda t: ~F.array_contains(words, F.lower(t)))
-
-
 def join_tokens(tokens: Column) -> Column:
     """Join tokens with single spaces; empty tokens leave double spaces."""
     return F.concat_ws(" ", tokens)
 
 
-def filter_text(c: Column, stop_words=ENGLISH_STOP_WORDS) -> Column:
-    """Clean, tokenize, drop stop words and re-join one text column."""
-    return join_tokens(remove_stop_words(tokenize(strip_special_chars(c)), stop_words))
-
-
 def blank_to_null(c: Column) -> Column:
     """Trim edge spaces and treat the empty result as missing.
 

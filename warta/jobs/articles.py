@@ -73,8 +73,7 @@ FROM stored_articles"""
 
 def concat_title_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each article's filtered text: preprocessed title and content joined."""
-    return preprocess.concat_title_content(
-        preprocess.preprocess_articles(stored_articles(spark, tables_dir)))
+    return preprocess.documents(stored_articles(spark, tables_dir))
 
 
 CONCAT_TITLE_CONTENT_SQL = f"""

@@ -22,7 +22,8 @@ NUM_FEATURES = 1000
 
 def article_words(store: DataFrame, keep=("article_id",)) -> DataFrame:
     """Tokens of each article's filtered text (title and content)."""
-    return store.select(*keep, text.tokenize(preprocess.filtered_words(store)).alias("words"))
+    return preprocess.documents(store, keep).select(
+        *keep, text.tokenize(F.col("filtered_words")).alias("words"))
 
 
 def hashing_tf(words: DataFrame, num_features: int = NUM_FEATURES,
@@ -39,9 +40,21 @@ def nonzero_entries(vector: Column, value_name: str) -> Column:
     return F.filter(pairs, lambda p: p[value_name] != 0)
 
 
+def explode_rows(df: DataFrame, array: Column, name: str, keep=("article_id",)) -> DataFrame:
+    """One row per array element.
+
+    ``explode_outer`` plus a NULL filter instead of ``explode``: for a plain
+    explode the optimizer infers a ``size(array) > 0`` filter and pushes it
+    below the repartition of the scan, evaluating the whole expression that
+    builds the array a second time.
+    """
+    return (df.select(*keep, F.explode_outer(array).alias(name))
+            .where(F.col(name).isNotNull()))
+
+
 def explode_entries(df: DataFrame, vector_col: str, value_name: str,
                     keep=("article_id",)) -> DataFrame:
-    entries = df.select(*keep, F.explode(nonzero_entries(F.col(vector_col), value_name)).alias("e"))
+    entries = explode_rows(df, nonzero_entries(F.col(vector_col), value_name), "e", keep)
     return entries.select(*keep, F.col("e.bucket").alias("bucket"),
                           F.col(f"e.{value_name}").alias(value_name))
 
@@ -93,7 +106,7 @@ def top_terms(store: DataFrame, k: int = 50) -> DataFrame:
     concentrate rows in one task; the final top-k is a bounded
     ``TakeOrderedAndProject``.
     """
-    toks = article_words(store).select("article_id", F.explode("words").alias("term"))
+    toks = explode_rows(article_words(store), F.col("words"), "term")
     per_doc = (toks.where(F.col("term") != "")
                .groupBy("article_id", "term").agg(F.count(F.lit(1)).alias("c")))
     terms = per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"),
@@ -114,8 +127,7 @@ def characteristic_terms(store: DataFrame, labels: DataFrame, k: int = 10) -> Da
     (article, term) pairs, and ``row_number() <= k`` gets a partial
     window-group limit before its shuffle.
     """
-    terms = (article_words(store).select("article_id", F.explode(F.array_distinct("words"))
-                                         .alias("term"))
+    terms = (explode_rows(article_words(store), F.array_distinct("words"), "term")
              .where(F.col("term") != ""))
     labelled = terms.join(labels, "article_id")
     group_df = labelled.groupBy("cluster", "term").agg(F.count(F.lit(1)).alias("doc_freq"))

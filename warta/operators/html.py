@@ -28,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from warta.shipping import ship_package
+
 VOID_ELEMENTS = frozenset((
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
     "source", "track", "wbr", "basefont", "bgsound", "frame", "keygen", "menuitem", "spacer",
@@ -256,6 +258,7 @@ def _map_pages(df: DataFrame, html_col: str, extract, out_fields, arrow_types, p
                                        type=arrow_types[n]))
             yield pa.RecordBatch.from_arrays(arrays, names=keep_names + names)
 
+    ship_package(df.sparkSession)
     return df.mapInArrow(run, out_schema)
 
 

@@ -40,8 +40,7 @@ class Analysis:
 
 def documents_from_store(store: DataFrame, stop_words=text.ENGLISH_STOP_WORDS) -> DataFrame:
     """(article_id, filtered_words) straight from stored rows."""
-    return store.select("article_id",
-                        preprocess.filtered_words(store, stop_words).alias("filtered_words"))
+    return preprocess.documents(store, ("article_id",), stop_words)
 
 
 def documents_from_preprocessed(preprocessed: DataFrame) -> DataFrame:

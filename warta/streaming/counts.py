@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from warta.functions import sentiment, text, web
+from warta.functions import sentiment, web
 from warta.operators import extract, preprocess
 from warta.operators.html import DEFAULT_PROFILE, SiteProfile
 from warta.streaming.batches import latest_per_group, read_batches, write_batch
@@ -31,10 +31,10 @@ def sentiment_updates(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
                       positive=sentiment.POSITIVE_WORDS, negative=sentiment.NEGATIVE_WORDS
                       ) -> DataFrame:
     """Streaming count of distinct pages per sentiment label of their article."""
-    records = _records(pages, profile)
-    filtered = text.concat_text(text.filter_text(F.col("title")), text.filter_text(F.col("content")))
-    labelled = records.select(
-        sentiment.lexicon_sentiment(filtered, positive, negative).alias("sentiment"))
+    docs = preprocess.documents(_records(pages, profile), keep=("page_id",))
+    labelled = docs.select(
+        sentiment.lexicon_sentiment(F.col("filtered_words"), positive, negative)
+        .alias("sentiment"))
     return labelled.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -73,4 +73,4 @@ def current_daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 __all__ = ["sentiment_updates", "daily_updates", "run_updates", "current_sentiment_counts",
-           "current_daily_counts", "preprocess"]
+           "current_daily_counts"]
