@@ -48,18 +48,44 @@ def documents_from_preprocessed(preprocessed: DataFrame) -> DataFrame:
     return preprocess.concat_title_content(preprocessed)
 
 
-def feature_table(documents: DataFrame, num_features: int = features.NUM_FEATURES,
-                  positive=sentiment_fn.POSITIVE_WORDS, negative=sentiment_fn.NEGATIVE_WORDS
-                  ) -> DataFrame:
-    """(article_id, sentiment, words, rawFeatures, features) per document."""
+def term_counts(documents: DataFrame, num_features: int = features.NUM_FEATURES,
+                positive=sentiment_fn.POSITIVE_WORDS, negative=sentiment_fn.NEGATIVE_WORDS
+                ) -> DataFrame:
+    """(article_id, sentiment, rawFeatures) per document."""
     docs = documents.select(
         "article_id",
         sentiment_fn.lexicon_sentiment(F.col("filtered_words"), positive, negative)
         .alias("sentiment"),
         text.tokenize(F.col("filtered_words")).alias("words"))
-    vectors = features.hashing_tf(docs, num_features)
-    model = IDF(inputCol="rawFeatures", outputCol="features").fit(vectors)
-    return model.transform(vectors)
+    return features.hashing_tf(docs, num_features).select("article_id", "sentiment",
+                                                          "rawFeatures")
+
+
+def feature_table(documents: DataFrame, num_features: int = features.NUM_FEATURES,
+                  positive=sentiment_fn.POSITIVE_WORDS, negative=sentiment_fn.NEGATIVE_WORDS
+                  ) -> DataFrame:
+    """(article_id, sentiment, rawFeatures, features) per document, unpersisted."""
+    counts = term_counts(documents, num_features, positive, negative)
+    model = IDF(inputCol="rawFeatures", outputCol="features").fit(counts)
+    return model.transform(counts)
+
+
+def persisted_feature_table(documents: DataFrame, num_features: int = features.NUM_FEATURES,
+                            positive=sentiment_fn.POSITIVE_WORDS,
+                            negative=sentiment_fn.NEGATIVE_WORDS) -> DataFrame:
+    """The TF-IDF table, persisted; the text pipeline runs exactly once.
+
+    Term counts are persisted for the IDF fit, the weighted table is
+    persisted from them, and the counts are released.
+    """
+    counts = term_counts(documents, num_features, positive, negative).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    model = IDF(inputCol="rawFeatures", outputCol="features").fit(counts)
+    feats = (model.transform(counts).select("article_id", "sentiment", "features")
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    feats.count()
+    counts.unpersist()
+    return feats
 
 
 def run_analysis(spark: SparkSession, documents: DataFrame, out_dir: str, k: int = clustering.K,
@@ -75,9 +101,7 @@ def run_analysis(spark: SparkSession, documents: DataFrame, out_dir: str, k: int
     ``sentiment_shares``, ``silhouette``, ``centroids``, ``components``.
     """
     out = out_dir.rstrip("/")
-    feats = (feature_table(documents, num_features, positive, negative)
-             .select("article_id", "sentiment", "words", "features")
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    feats = persisted_feature_table(documents, num_features, positive, negative)
     try:
         km = clustering.fit_kmeans(feats, k, seed, max_iter, tol)
         clustered = km.transform(feats)
