@@ -18,6 +18,7 @@ CASES = [
     ("latest_page_per_url", crawl.latest_page_per_url, crawl.LATEST_PAGE_PER_URL_SQL, 6),
     ("quarantine_failed_pages", crawl.quarantine_failed_pages, crawl.QUARANTINE_FAILED_PAGES_SQL,
      6),
+    ("refetched_urls", crawl.refetched_urls, crawl.REFETCHED_URLS_SQL, 6),
 ]
 
 

@@ -24,6 +24,7 @@ CASES = [
     ("compact_article_store", articles.compact_article_store, articles.COMPACT_ARTICLE_STORE_SQL),
     ("load_store_or_empty", articles.load_store_or_empty, articles.LOAD_STORE_OR_EMPTY_SQL),
     ("top_terms", articles.top_terms, articles.TOP_TERMS_SQL),
+    ("save_lag_by_site", articles.save_lag_by_site, articles.SAVE_LAG_BY_SITE_SQL),
 ]
 
 

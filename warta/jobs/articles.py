@@ -204,8 +204,11 @@ FROM stored_articles GROUP BY 1"""
 
 
 def validate_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every (record, rule) failure of the store's data-quality rules."""
-    return store_quality.validation_failures(stored_articles(spark, tables_dir))
+    """Every (record, rule) failure of the store's data-quality rules; failing
+    records are written to a quarantine table and clean ones passed on."""
+    from warta.plans.quality import run_validation
+    from warta.session import work_dir
+    return run_validation(spark, stored_articles(spark, tables_dir), work_dir(spark, "validation"))
 
 
 VALIDATE_ARTICLES_SQL = rf"""
@@ -269,3 +272,20 @@ WITH {FILTERED_CTE}, toks AS (
 SELECT (row_number() OVER (ORDER BY doc_freq DESC, tf DESC, term))::INT AS rank,
        term, doc_freq, tf
 FROM terms ORDER BY rank LIMIT 50"""
+
+
+def save_lag_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site: how long after publication records were saved, and how many a week late."""
+    return reports.save_lag_by_site(stored_articles(spark, tables_dir))
+
+
+SAVE_LAG_BY_SITE_SQL = f"""
+WITH lags AS (
+  SELECT {site_sql('url')} AS site,
+         (epoch_us(saved_at) - epoch_us({parse_time_sql('date_time')})) / 3.6e9 AS lag
+  FROM stored_articles
+)
+SELECT site, count(*)::BIGINT AS n_rows, count(lag)::BIGINT AS n_dated,
+       avg(lag) AS mean_lag_hours, max(lag) AS max_lag_hours,
+       count(*) FILTER (WHERE lag >= 168)::BIGINT AS n_late
+FROM lags GROUP BY site"""

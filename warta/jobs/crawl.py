@@ -160,14 +160,17 @@ def assemble_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The crawler's record for every fetched article page."""
-    return extract.extract_articles(article_pages(spark, tables_dir))
+    """The crawler's record for every fetched article page; failed fetches
+    are written to a quarantine table."""
+    from warta.plans.quality import run_extraction
+    return run_extraction(spark, article_pages(spark, tables_dir), work_dir(spark, "extract"))
 
 
 def quarantine_failed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fetches that cannot yield a page, with a reason."""
-    return extract.quarantine_failed_pages(article_pages(spark, tables_dir),
-                                           index_pages(spark, tables_dir))
+    """Fetches that cannot yield a page, with a reason, written as a table."""
+    from warta.plans.quality import run_page_quarantine
+    return run_page_quarantine(spark, article_pages(spark, tables_dir),
+                               index_pages(spark, tables_dir), work_dir(spark, "quarantine"))
 
 
 QUARANTINE_FAILED_PAGES_SQL = r"""
@@ -193,3 +196,22 @@ def crawl_ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uncapped crawl: every unseen reachable article, appended once."""
     return _ingest(spark, tables_dir, None)
+
+
+def refetched_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article URLs fetched more than once, with failures and distinct bodies."""
+    from warta.operators.reports import refetched_urls as refetched
+    return refetched(article_pages(spark, tables_dir))
+
+
+REFETCHED_URLS_SQL = """
+WITH fetches AS (
+  SELECT DISTINCT page_id, url, fetched_at, http_status,
+         CASE WHEN http_status = 200 AND html IS NOT NULL THEN sha256(html) END AS body
+  FROM article_pages
+)
+SELECT url, count(*)::BIGINT AS n_fetches,
+       count(*) FILTER (WHERE http_status <> 200)::BIGINT AS n_failed,
+       count(DISTINCT body)::BIGINT AS n_bodies,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM fetches GROUP BY url HAVING count(*) > 1"""

@@ -75,3 +75,44 @@ def articles_per_site_day(keyed_store: DataFrame) -> DataFrame:
         F.to_date(dates.parse_published_at(F.col("date_time"))).alias("pub_date"),
         "title_key", "date_key")
     return _rows_and_articles(keyed, ["site", "pub_date"])
+
+
+def save_lag_by_site(store: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """How long after publication each site's records were saved.
+
+    Per site: stored rows, rows with a parsed publication time, the mean and
+    largest lag in hours between publication and saving, and the rows saved
+    ``late_after_days`` days or more after publication.  One partial
+    aggregation; lags are computed per row.
+    """
+    published = dates.parse_published_at(F.col("date_time"))
+    lag_hours = ((F.unix_micros(F.col("saved_at").cast("timestamp"))
+                  - F.unix_micros(published.cast("timestamp"))) / F.lit(3.6e9))
+    rows = store.select(web.site_of(F.col("url")).alias("site"), lag_hours.alias("lag"))
+    return rows.groupBy("site").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("lag").alias("n_dated"),
+        F.avg("lag").alias("mean_lag_hours"),
+        F.max("lag").alias("max_lag_hours"),
+        F.count_if(F.col("lag") >= late_after_days * 24).alias("n_late"))
+
+
+def refetched_urls(article_pages: DataFrame) -> DataFrame:
+    """Article URLs fetched more than once: retries after failures and
+    re-fetches of edited pages.
+
+    Bodies are compared by their SHA-256 digest, so only 64-character
+    digests are shuffled, never the HTML.
+    """
+    digest = F.when((F.col("http_status") == 200) & F.col("html").isNotNull(),
+                    F.sha2(F.col("html"), 256))
+    fetches = (article_pages.select("url", "page_id", "fetched_at", "http_status",
+                                    digest.alias("body"))
+               .dropDuplicates(["page_id"]))
+    per_url = fetches.groupBy("url").agg(
+        F.count(F.lit(1)).alias("n_fetches"),
+        F.count_if(F.col("http_status") != 200).alias("n_failed"),
+        F.count_distinct("body").alias("n_bodies"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"))
+    return per_url.where(F.col("n_fetches") > 1)
