@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -52,30 +51,39 @@ SELECT article_id, bucket, weight FROM w"""
 
 
 def _feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.tfidf_features(stored_articles(spark, tables_dir)).select(
-        "article_id", "features")
+    """The persisted TF-IDF table of the store; callers unpersist it."""
+    from warta.plans.analyze import documents_from_store, persisted_feature_table
+    return persisted_feature_table(documents_from_store(stored_articles(spark, tables_dir)))
+
+
+def _written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    path = work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centroids of three-cluster k-means on the TF-IDF vectors, saved as a table."""
-    feats = _feature_table(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = _feature_table(spark, tables_dir)
     try:
         model = clustering.fit_kmeans(feats)
     finally:
         feats.unpersist()
-    path = work_dir(spark, "centroids")
-    clustering.centroid_table(spark, model.clusterCenters()).write.parquet(path)
-    return spark.read.parquet(path)
+    return _written(spark, clustering.centroid_table(spark, model.clusterCenters()), "centroids")
 
 
 def kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearest of three given centroids per article (the vectors of the
     articles with the three smallest ids), with the squared distance."""
-    feats = _feature_table(spark, tables_dir).checkpoint()
     from pyspark.ml.functions import vector_to_array
-    seeds = (feats.orderBy("article_id").limit(3)
-             .select(vector_to_array("features", "float64").alias("v")).collect())
-    return clustering.nearest_centroid(feats, [r["v"] for r in seeds])
+    feats = _feature_table(spark, tables_dir)
+    try:
+        seeds = (feats.orderBy("article_id").limit(3)
+                 .select(vector_to_array("features", "float64").alias("v")).collect())
+        return _written(spark, clustering.nearest_centroid(feats, [r["v"] for r in seeds]),
+                        "assignment")
+    finally:
+        feats.unpersist()
 
 
 KMEANS_ASSIGN_SQL = f"""
@@ -106,9 +114,12 @@ FROM dist GROUP BY article_id"""
 
 def silhouette_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean silhouette of the TF-IDF vectors under the labels ``article_id mod 3``."""
-    feats = _feature_table(spark, tables_dir).withColumn(
-        "cluster", (F.col("article_id") % 3).cast("int"))
-    score = clustering.silhouette(feats)
+    feats = _feature_table(spark, tables_dir)
+    try:
+        score = clustering.silhouette(
+            feats.withColumn("cluster", (F.col("article_id") % 3).cast("int")))
+    finally:
+        feats.unpersist()
     return spark.createDataFrame([(score,)], "silhouette double")
 
 
@@ -148,30 +159,27 @@ SELECT CASE WHEN (SELECT count(*) FROM sizes) < 2 THEN NULL ELSE avg(s) END AS s
 FROM s"""
 
 
-def _pca(spark: SparkSession, tables_dir: str):
-    feats = _feature_table(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    model = clustering.fit_pca(feats, 2)
-    return feats, model
-
-
 def pca_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loadings and variances of the top two principal components."""
-    feats, model = _pca(spark, tables_dir)
+    feats = _feature_table(spark, tables_dir)
     try:
-        path = work_dir(spark, "components")
-        clustering.component_table(spark, model, clustering.project(feats, model)).write.parquet(
-            path)
+        model = clustering.fit_pca(feats, 2)
+        table = clustering.component_table(spark, model, clustering.project(feats, model))
+        return _written(spark, table, "components")
     finally:
         feats.unpersist()
-    return spark.read.parquet(path)
 
 
 def pca_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plot coordinates of each article on the two principal components."""
-    feats, model = _pca(spark, tables_dir)
-    feats.unpersist()
-    return clustering.project(_feature_table(spark, tables_dir), model).select(
-        "article_id", F.col("x").cast("float").alias("x"), F.col("y").cast("float").alias("y"))
+    feats = _feature_table(spark, tables_dir)
+    try:
+        model = clustering.fit_pca(feats, 2)
+        points = clustering.project(feats, model).select(
+            "article_id", F.col("x").cast("float").alias("x"), F.col("y").cast("float").alias("y"))
+        return _written(spark, points, "projection")
+    finally:
+        feats.unpersist()
 
 
 def _analysis(spark: SparkSession, tables_dir: str):
