@@ -18,7 +18,9 @@ def test_sentiment_scan_reads_only_the_columns_it_needs(spark, sf001):
 
 
 def test_extraction_parses_in_arrow_batches_and_shuffles_only_to_dedup(spark, sf001):
-    plan = plan_of(crawl.extract_articles(spark, sf001))
+    from warta.operators.extract import extract_articles
+    from warta.sources.tables import article_pages
+    plan = plan_of(extract_articles(article_pages(spark, sf001)))
     assert "MapInArrow" in plan
     assert plan.count("hashpartitioning") == 1
     assert "BatchEvalPython" not in plan
