@@ -40,7 +40,7 @@ def test_missing_anchor_or_href_is_skipped_but_keeps_its_position():
     assert out["next_href"] is None
 
 
-def test_article_fields_of_the_reference_layout():
+def test_article_fields_of_the_news_site_layout():
     out = article_fields(ARTICLE_PAGE)
     assert out["title"] == "Ponsel Baru, Luar Biasa!"
     assert (out["reporter"], out["editor"]) == ("A. Satu", "B. Dua")

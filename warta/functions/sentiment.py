@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Indonesian sentiment word lists of the original analysis, in its order.
+# Default Indonesian sentiment word lists, in the order they are checked.
 POSITIVE_WORDS = ("baik", "bagus", "positif", "hebat", "senang", "puas", "luar biasa")
 NEGATIVE_WORDS = ("buruk", "negatif", "jelek", "sedih", "kecewa", "mengecewakan", "payah")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from warta.functions import dates
 from warta.jobs.oracle_sql import (FILTERED_CTE, date_key_sql, filter_text_sql,
                                    filtered_words_sql, parse_time_sql, remove_stop_sql,
-                                   sentiment_sql, share_sql, site_sql, strip_sql, tokenize_sql)
+                                   share_sql, site_sql, strip_sql, tokenize_sql)
 from warta.operators import preprocess, reports, store_quality
 from warta.sources.tables import stored_articles
 

@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from warta import schemas
 from warta.operators.store_quality import STORE_COLUMNS
 
-VERSION_PREFIX = "version="
-
-
 def empty_store(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.nullable(schemas.STORED_ARTICLES))
 
@@ -89,12 +86,12 @@ class ArticleStore:
         row = self.read().agg(F.max("article_id")).first()
         return int(row[0]) if row and row[0] is not None else 0
 
-    def append(self, records: DataFrame, saved_at=None) -> DataFrame:
+    def append(self, records: DataFrame, saved_at=None) -> None:
         """Append records (store columns except ``article_id``/``saved_at``).
 
         ``records`` must be materialized (checkpointed or read from a written
-        table) so that ids stay stable if a task is retried.  Returns the rows
-        as written.
+        table) so that ids stay stable if a task is retried.  Ids start above
+        the store's current maximum and are unique within the append.
         """
         first_id = self.max_article_id() + 1
         stamp = F.lit(saved_at).cast("timestamp_ntz") if saved_at is not None \
@@ -104,4 +101,3 @@ class ArticleStore:
             *[c for c in STORE_COLUMNS if c not in ("article_id", "saved_at")],
             stamp.alias("saved_at"))
         rows.write.mode("append").parquet(self.appends_path)
-        return rows

@@ -8,7 +8,7 @@ sink runs at least once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warta.sources import fs
@@ -20,13 +20,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema=None, before: int | None = None
-                 ) -> DataFrame | None:
+def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """All written batches (optionally only those before ``before``), or None."""
     if not fs.exists(spark, path):
         return None
-    reader = spark.read
-    df = reader.parquet(path)
+    df = spark.read.parquet(path)
     if before is not None:
         df = df.where(F.col("batch_id") < before)
     return df
@@ -40,5 +38,3 @@ def latest_per_group(updates: DataFrame, keys: list[str]) -> DataFrame:
     return out.select(*keys, *[F.col(f"r.{c}").alias(c) for c in updates.columns
                                if c not in keys and c != "batch_id"])
 
-
-__all__ = ["write_batch", "read_batches", "latest_per_group", "Window"]

@@ -71,6 +71,3 @@ def current_daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return per_url.groupBy("site", "day").agg(
         F.sum("n_pages").cast("long").alias("n_pages"), F.count(F.lit(1)).alias("n_urls"))
 
-
-__all__ = ["sentiment_updates", "daily_updates", "run_updates", "current_sentiment_counts",
-           "current_daily_counts"]
