@@ -86,8 +86,9 @@ def save_lag_by_site(store: DataFrame, late_after_days: int = 7) -> DataFrame:
     aggregation; lags are computed per row.
     """
     published = dates.parse_published_at(F.col("date_time"))
-    lag_hours = ((F.unix_micros(F.col("saved_at").cast("timestamp"))
-                  - F.unix_micros(published.cast("timestamp"))) / F.lit(3.6e9))
+    # Wall-clock difference of two zone-less times; no session time zone (and
+    # so no daylight-saving shift) takes part.
+    lag_hours = F.timestamp_diff("MICROSECOND", published, F.col("saved_at")) / F.lit(3.6e9)
     rows = store.select(web.site_of(F.col("url")).alias("site"), lag_hours.alias("lag"))
     return rows.groupBy("site").agg(
         F.count(F.lit(1)).alias("n_rows"),
