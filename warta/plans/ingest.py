@@ -72,9 +72,14 @@ class CrawlRun:
                                     "left_semi")
         return crawl.lookup_article_pages(links, crawl.url_resolution(self.article_pages))
 
+    # Checkpoint the extracted records when several actions need them (the
+    # parse is the costliest step and would otherwise run once per action).
+    materialize_records: bool = False
+
     @cached_property
     def records(self) -> DataFrame:
-        return extract.extract_articles(self.article_pages, self.profile)
+        records = extract.extract_articles(self.article_pages, self.profile)
+        return records.checkpoint() if self.materialize_records else records
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -113,7 +118,8 @@ def run_ingest(spark: SparkSession, index_pages: DataFrame, article_pages: DataF
     and ``<out_dir>/report`` (links per site and outcome).  Returns the new
     records (``url`` plus the extracted fields), fixed by a checkpoint.
     """
-    run = CrawlRun(index_pages, article_pages, store.read(), newest, oldest, profile)
+    run = CrawlRun(index_pages, article_pages, store.read(), newest, oldest, profile,
+                   materialize_records=True)
     new = run.new_records(max_articles).checkpoint()
     out = out_dir.rstrip("/")
     (run.looked_up.where(F.col("error").isNotNull())
