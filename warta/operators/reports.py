@@ -117,3 +117,13 @@ def refetched_urls(article_pages: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"))
     return per_url.where(F.col("n_fetches") > 1)
+
+
+def preview_rows(df: DataFrame, columns: list[str], n: int = 5, order_by: str = "article_id"
+                 ) -> DataFrame:
+    """The first ``n`` rows of a stage by id, for a quick look.
+
+    A bounded top-n (``TakeOrderedAndProject``), repeatable because it is
+    ordered.
+    """
+    return df.orderBy(order_by).select(*columns).limit(n)
