@@ -99,9 +99,8 @@ def lookup_article_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unseen_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extracted articles whose key the store does not hold."""
-    from warta.operators.store_quality import store_keys
     records = extract.extract_articles(article_pages(spark, tables_dir))
-    unseen = crawl.unseen_articles(records, store_keys(stored_articles(spark, tables_dir)))
+    unseen = crawl.unseen_articles(records, stored_articles(spark, tables_dir))
     return unseen.select("page_id", "url", "title", "date_key")
 
 

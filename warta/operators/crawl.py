@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from warta.functions import dates, web
 from warta.operators.html import DEFAULT_PROFILE, SiteProfile, parse_index_pages
+from warta.operators.store_quality import store_keys_among
 
 NEWEST_DAY = dt.date(2024, 5, 17)
 OLDEST_DAY = dt.date(2024, 1, 17)
@@ -207,14 +208,17 @@ def with_record_key(records: DataFrame) -> DataFrame:
                                                             F.col("date_raw"))))
 
 
-def unseen_articles(records: DataFrame, store_keys: DataFrame) -> DataFrame:
-    """Records whose (title, date) key the store does not hold.
+def unseen_articles(records: DataFrame, store: DataFrame) -> DataFrame:
+    """Records whose (title, date) key the stored rows ``store`` do not hold.
 
-    The store side is first reduced to distinct keys, so a key repeated in
-    many stored rows is one row per task before the shuffle; AQE splits a hot
-    key on the record side.
+    The store is first reduced to the distinct keys the records could clash
+    with (a size-checked broadcast semi join), so a key repeated in many
+    stored rows is one row per task and the store's other keys never move;
+    AQE splits a hot key on the record side.
     """
-    return with_record_key(records).join(store_keys, ["title_key", "date_key"], "left_anti")
+    keyed = with_record_key(records)
+    held = store_keys_among(store, keyed)
+    return keyed.join(held, ["title_key", "date_key"], "left_anti")
 
 
 def dedup_keep_first(candidates: DataFrame) -> DataFrame:

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from warta.functions import dates
 from warta.operators import crawl, extract
 from warta.operators.html import DEFAULT_PROFILE, SiteProfile
-from warta.operators.store_quality import store_keys
 from warta.sources.store import ArticleStore
 
 OUTPUT_COLUMNS = ["url", "title", "reporter", "editor", "date_raw", "published_at", "content"]
@@ -85,7 +84,7 @@ class CrawlRun:
     def candidates(self) -> DataFrame:
         resolved = self.looked_up.where(F.col("page_id").isNotNull()).drop("error")
         fields = self.records.drop("url")
-        return crawl.unseen_articles(resolved.join(fields, "page_id"), store_keys(self.store))
+        return crawl.unseen_articles(resolved.join(fields, "page_id"), self.store)
 
     @cached_property
     def kept(self) -> DataFrame:
