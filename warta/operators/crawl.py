@@ -214,9 +214,11 @@ def unseen_articles(records: DataFrame, store: DataFrame) -> DataFrame:
     The store is first reduced to the distinct keys the records could clash
     with (a size-checked broadcast semi join), so a key repeated in many
     stored rows is one row per task and the store's other keys never move;
-    AQE splits a hot key on the record side.
+    AQE splits a hot key on the record side.  The records are checkpointed
+    first, so they are computed (parsed) once.
     """
-    keyed = with_record_key(records)
+    # Checkpointed so the size check and the anti join read one parse.
+    keyed = with_record_key(records).checkpoint()
     held = store_keys_among(store, keyed)
     return keyed.join(held, ["title_key", "date_key"], "left_anti")
 
