@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from warta.session import ensure_checkpoint_dir
 from warta.sources.tables import table_path
@@ -47,3 +48,32 @@ def utf8_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         last = min(max(last, first + 1), len(texts))
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
+
+
+class Bitmap:
+    """A set of 64-bit hashes as a bitmap of fixed size: 2**25 bits, or 4 MB.
+
+    It may hold more than was put in, never less, so it can spare work before an
+    exact join but not replace it.  The driver gets 2**19 rows at most.
+    """
+
+    BITS = 25
+
+    def __init__(self, hashes: DataFrame):
+        slot = F.shiftrightunsigned(hashes.columns[0], 64 - self.BITS)
+        words = (hashes.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
+                 .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")))
+        bits = np.zeros(1 << (self.BITS - 6), np.int64)
+        for word, value in words.toLocalIterator():
+            bits[word] = value
+        self.words = hashes.sparkSession.sparkContext.broadcast(bits.view(np.uint64))
+
+    def __getstate__(self):
+        return self.words
+
+    def __setstate__(self, words):
+        self.words = words
+
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        slot = hashes.view(np.uint64) >> np.uint64(64 - self.BITS)
+        return self.words.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1

@@ -43,6 +43,11 @@ class RangeHasher:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
+    def every(self, width: int) -> np.ndarray:
+        """The hashes of all ranges of ``width``, by start."""
+        n = max(len(self.sums) - width, 0)
+        return mix((self.sums[width:] - self.sums[:n]) * self.down[:n])
+
 
 def lower_table() -> np.ndarray:
     """Byte to byte, with A-Z in lower case."""
@@ -68,3 +73,12 @@ def word_ranges(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray):
     last[finals] = inside[finals]
     starts = np.flatnonzero(first)
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of every ``width`` neighbours, by the first of them."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = np.minimum(values[:-step], values[step:]), reach + step
+    return values

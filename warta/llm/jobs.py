@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warta.llm import bpe, near_dedup, quality_model, quality_rules, sharding, toxicity, warc
+from warta.llm import (bpe, decontaminate, near_dedup, pii, quality_model, quality_rules, repeats,
+                       sharding, toxicity, warc)
 from warta.llm.common import read
 from warta.session import work_dir
 
@@ -86,3 +87,33 @@ def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose sets of two-word shingles overlap by 80 % or more."""
     linked = near_dedup.near_duplicates(read(spark, tables_dir, "documents"), width=2)
     return linked.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure how much of every document occurs in the benchmark, and in which items."""
+    found = decontaminate.contamination(
+        read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find e-mail and IP addresses, card and phone numbers, and secrets in every document."""
+    spans = pii.find_spans(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"].isin(*pii.BASE_KINDS))
+    return spans.select("doc_id", *(count(k).alias(f"n_{k}") for k in pii.BASE_KINDS),
+                        F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
+
+
+def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take every string of 200 bytes or more that occurs twice out of all documents."""
+    cut = repeats.remove_repeats(read(spark, tables_dir, "documents"))
+    kept = F.octet_length("kept")
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - kept).alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
