@@ -13,7 +13,7 @@ from warta.session import ensure_checkpoint_dir
 from warta.sources.tables import table_path
 
 #: Bytes of text that numpy works on at once; a longer text is a chunk of its own.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -30,7 +30,7 @@ from warta.shipping import ship_package
 
 SPAN, GRAM = 200, 40
 #: Bytes of segments in one suffix array.
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 19
 
 SEGMENTS = pa.schema({"row": pa.int64(), "anchor": pa.int64(), "content": pa.int64(),
                       "first": pa.int32(), "last": pa.int32()})
