@@ -10,8 +10,8 @@ The work stays linear in groups of copies, however large:
 
 * Texts with equal sets are one node from the start.
 * Inside a band's bucket each node is compared with the smallest one only.
-* What is then still apart in one bucket is compared in full, which is needed
-  only between groups, never inside one.
+* What is then still apart in one bucket meets once more on its rarest shingles.
+  Similar sets must share one of them, so no link is lost.
 """
 
 from __future__ import annotations
@@ -167,7 +167,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", widt
         F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     links = confirmed(checkpointed(stars), texts, width, percent)
     groups = connected_components(links)
-    apart = checkpointed(_pairs_between_groups(shared, groups, percent))
+    apart = checkpointed(_pairs_between_groups(shared, groups, texts, width, percent))
     if not apart.isEmpty():
         more = confirmed(apart, texts, width, percent)
         groups = connected_components(
@@ -181,24 +181,38 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", widt
     return named.union(alone).withColumnRenamed("key", key)
 
 
-def _pairs_between_groups(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one bucket that are in different groups so far and not compared yet.
+def _pairs_between_groups(shared: DataFrame, groups: DataFrame, texts: DataFrame, width: int,
+                          percent: int) -> DataFrame:
+    """Pairs that may be linked although the leaders of their buckets did not join them.
 
-    Only nodes outside a bucket's largest group look for partners, so members of
-    one large group never meet.  Sets whose sizes alone rule out a link are left out.
+    Only nodes of buckets with several groups take part.  Their shingles are
+    ordered from rare to frequent.  Similar sets must then share one of their
+    first shingles, so nodes meet on those alone: copies that differ too much
+    have rare shingles of their own there and never meet.
     """
     placed = (shared.where("n > 2").join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
-    largest = (placed.groupBy("bucket", "component").count()
-               .groupBy("bucket").agg(F.max_by("component", "count").alias("largest"),
-                                      F.count("*").alias("groups"))
-               .where("groups > 1"))
-    mixed = checkpointed(placed.join(largest, "bucket"))
-    x, y = mixed.where("component != largest").alias("x"), mixed.alias("y")
+    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+             .where("a != b").select("bucket"))
+    nodes = checkpointed(placed.join(mixed, "bucket").select(
+        F.col("node").alias("key"), "component").distinct())
+    sets = checkpointed(with_shingles(
+        texts.join(nodes, "key", "left_semi").dropDuplicates(["key"]), width))
+    items = sets.select("key", F.explode("shingles").alias("item"))
+    ordered = (items.join(items.groupBy("item").count(), "item").groupBy("key")
+               .agg(F.array_sort(F.collect_list(F.struct("count", "item"))).alias("items"))
+               .withColumn("size", F.size("items")))
+    # A set must share its first shingles with larger sets, and a few more with smaller ones.
+    first = ordered.select("key", "size", F.posexplode(F.expr(
+        f"slice(items, 1, size - (size * {percent} + 99) div 100 + 1)")).alias("at", "i"))
+    first = checkpointed(first.where("i.count > 1").join(nodes, "key").select(
+        "key", "size", "component", "i.item",
+        F.expr(f"at <= size - (2 * size * {percent} + 99 + {percent}) div (100 + {percent})")
+        .alias("short")))
+    x, y = first.where("short").alias("x"), first.alias("y")
     return (x.join(y, F.expr(f"""
-                x.bucket = y.bucket and x.component != y.component
-                and (y.component = y.largest or x.node < y.node)
-                and x.node != x.leader and y.node != y.leader
-                and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"""))
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+                x.item = y.item and x.component != y.component
+                and (x.size < y.size or x.size = y.size and x.key < y.key)
+                and 100 * x.size >= {percent} * y.size"""))
+            .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"))
             .distinct())
