@@ -188,7 +188,8 @@ def _pairs_between_groups(shared: DataFrame, groups: DataFrame, texts: DataFrame
     Only nodes of buckets with several groups take part.  Their shingles are
     ordered from rare to frequent.  Similar sets must then share one of their
     first shingles, so nodes meet on those alone: copies that differ too much
-    have rare shingles of their own there and never meet.
+    have rare shingles of their own there and never meet.  From the first one
+    that two sets share, ``rest`` bounds how many they can share at all.
     """
     placed = (shared.where("n > 2").join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
@@ -206,13 +207,13 @@ def _pairs_between_groups(shared: DataFrame, groups: DataFrame, texts: DataFrame
     first = ordered.select("key", "size", F.posexplode(F.expr(
         f"slice(items, 1, size - (size * {percent} + 99) div 100 + 1)")).alias("at", "i"))
     first = checkpointed(first.where("i.count > 1").join(nodes, "key").select(
-        "key", "size", "component", "i.item",
+        "key", "size", "component", "i.item", (F.col("size") - F.col("at")).alias("rest"),
         F.expr(f"at <= size - (2 * size * {percent} + 99 + {percent}) div (100 + {percent})")
         .alias("short")))
     x, y = first.where("short").alias("x"), first.alias("y")
     return (x.join(y, F.expr(f"""
                 x.item = y.item and x.component != y.component
                 and (x.size < y.size or x.size = y.size and x.key < y.key)
-                and 100 * x.size >= {percent} * y.size"""))
+                and {100 + percent} * least(x.rest, y.rest) >= {percent} * (x.size + y.size)"""))
             .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"))
             .distinct())
