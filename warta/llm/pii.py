@@ -152,7 +152,7 @@ def redact(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
             if kind == "secret":
                 counts = F.array_contains("_secrets", piece["hit"])
             return F.concat(piece["gap"], F.coalesce(
-                F.when(counts, F.lit(f"[{kind.upper()}]")).otherwise(piece["hit"]), F.lit("")))
+                F.when(counts & piece["hit"].isNotNull(), F.lit(f"[{kind.upper()}]")).otherwise(piece["hit"]), F.lit("")))
         found = F.col(text).rlike(PATTERNS[kind])
         df = df.withColumn(text, F.when(found, F.array_join(
             F.transform(_pieces(F.col(text), kind), put), "")).otherwise(F.col(text)))
