@@ -1,3 +1,5 @@
+import pytest
+
 from warta.operators import extract
 from warta.operators.crawl import absolutize_links, parsed_index_pages
 from warta.operators.html import SiteProfile, Selector, article_fields, index_fields
@@ -116,3 +118,11 @@ def test_profile_selectors_are_parameters():
     out = article_fields(html, profile)
     assert out["title"] == "T"
     assert [p["text"] for p in out["paragraphs"]] == ["a", "b", "License x"]
+
+
+@pytest.mark.parametrize("block", ["bacajuga", "iklan"])
+def test_a_block_ends_an_open_paragraph_and_keeps_the_rest_of_the_body(block):
+    html = (f'<div class="detail-konten"><p>first <div class="{block}"><p>see also</p></div>'
+            "<p>second</p><p>a < b</p></div><p>outside</p>")
+    found = [(p["text"], block in p["ancestor_classes"]) for p in article_fields(html)["paragraphs"]]
+    assert found == [("first", False), ("see also", True), ("second", False), ("a < b", False)]

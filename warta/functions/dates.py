@@ -16,12 +16,10 @@ ENGLISH_DAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturda
 INDONESIAN_DAYS = ("senin", "selasa", "rabu", "kamis", "jumat", "sabtu", "minggu")
 
 # Stored ISO form, e.g. 2024-05-17 09:05:00.
-ISO_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
+ISO_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 # Page form, e.g. "Friday, 17 May 2024 09:05 WIB" or "Jumat, 17 Mei 2024 09:05 WIB".
-PAGE_TIME_PATTERN = r"^([A-Za-z]+), (\d{1,2}) ([A-Za-z]+) (\d{4}) (\d{2}):(\d{2}) WIB$"
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-
-KEY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+PAGE_TIME_PATTERN = r"^([A-Za-z]+), (\d{1,2}) ([A-Za-z]+) (\d{4}) (\d{2}):(\d{2}) WIB\z"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _month_number(name: Column) -> Column:
@@ -73,7 +71,8 @@ def to_publish_date(c: Column) -> Column:
 
 
 def format_key_time(ts: Column) -> Column:
-    return F.date_format(ts, KEY_TIME_FORMAT)
+    """``yyyy-MM-dd HH:mm:ss`` of a zone-less time, whatever the session's time zone."""
+    return F.substring(ts.cast("string"), 1, 19)
 
 
 def stored_date_key(date_time: Column) -> Column:

@@ -212,27 +212,29 @@ def unseen_articles(records: DataFrame, store: DataFrame) -> DataFrame:
     """Records whose (title, date) key the stored rows ``store`` do not hold.
 
     The store is first reduced to the distinct keys the records could clash
-    with (a size-checked broadcast semi join), so a key repeated in many
-    stored rows is one row per task and the store's other keys never move;
-    AQE splits a hot key on the record side.  The records are checkpointed
-    first, so they are computed (parsed) once.
+    with, so a key repeated in many stored rows is one row per task; AQE splits
+    a hot key on the record side.  The records are checkpointed first, so they
+    are computed (parsed) once.
     """
-    # Checkpointed so the size check and the anti join read one parse.
     keyed = with_record_key(records).checkpoint()
     held = store_keys_among(store, keyed)
     return keyed.join(held, ["title_key", "date_key"], "left_anti")
 
 
-def dedup_keep_first(candidates: DataFrame) -> DataFrame:
+def dedup_keep_first(candidates: DataFrame, across_sites: bool = False) -> DataFrame:
     """Per (site, article key), the first record in crawl order.
 
+    With ``across_sites`` a key is kept once in the whole run; between equal
+    places in the order the first site by name wins.
+
     Crawl order is (day descending, page_no, link_pos); the minimum of a
     struct led by the negated day picks it inside a partial aggregation.
     """
-    order = F.struct((-F.unix_date(F.col("day"))).alias("neg_day"), "page_no", "link_pos",
+    order = F.struct((-F.unix_date(F.col("day"))).alias("neg_day"), "page_no", "link_pos", "site",
                      "url", "day", "page_id")
-    firsts = (candidates.groupBy("site", "title_key", "date_key").agg(F.min(order).alias("f")))
-    return firsts.select("site", "f.url", "f.day", "f.page_no", "f.link_pos",
+    keys = ["title_key", "date_key"] if across_sites else ["site", "title_key", "date_key"]
+    firsts = candidates.groupBy(*keys).agg(F.min(order).alias("f"))
+    return firsts.select("f.site", "f.url", "f.day", "f.page_no", "f.link_pos",
                          F.col("title_key").alias("title"), "date_key", "f.page_id")
 
 
@@ -247,7 +249,7 @@ def newest_articles(kept: DataFrame, max_articles: int = 10) -> DataFrame:
 
 
 def ingest_status(looked_up: DataFrame, kept: DataFrame) -> DataFrame:
-    """Each link's outcome: saved, duplicate or failed."""
+    """Each link's outcome: saved (it is in ``kept``), duplicate or failed."""
     saved = kept.select("site", "day", "url", F.lit(True).alias("saved"))
     joined = looked_up.join(saved, ["site", "day", "url"], "left")
     status = (F.when(F.col("error").isNotNull(), F.lit("failed"))

@@ -133,14 +133,23 @@ class Node:
         return sorted(out)
 
 
+# Start tags of block elements end a paragraph that was left open.
+CLOSES_PARAGRAPH = frozenset(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section summary "
+    "table ul".split())
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
+        self.in_text = False  # whether the next data continues the last text node
 
     def _open(self, tag, attrs, push):
-        if tag == "p":
+        self.in_text = False
+        if tag in CLOSES_PARAGRAPH:
             for i in range(len(self.stack) - 1, 0, -1):
                 if self.stack[i].tag == "p":
                     del self.stack[i:]
@@ -159,14 +168,23 @@ class _TreeBuilder(HTMLParser):
     def handle_startendtag(self, tag, attrs):
         self._open(tag, attrs, False)
 
+    def handle_comment(self, data):
+        self.in_text = False
+
     def handle_endtag(self, tag):
+        self.in_text = False
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        children = self.stack[-1].children
+        if self.in_text:
+            children[-1] += data
+        else:
+            children.append(data)
+        self.in_text = True
 
 
 def parse_tree(html: str) -> Node:

@@ -24,22 +24,11 @@ def store_keys(store: DataFrame) -> DataFrame:
     return with_article_key(store.select("title", "date_time")).select(*KEY_COLUMNS).distinct()
 
 
-# Above this many distinct keys a batch's keys are shuffled instead of broadcast.
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
 def store_keys_among(store: DataFrame, keys: DataFrame) -> DataFrame:
-    """Distinct store keys that also occur in ``keys`` (a run's or batch's keys).
-
-    When ``keys`` is small enough (checked by counting it), it is broadcast
-    and the store is filtered map-side, so only matching keys are shuffled,
-    not every key of a store that is far larger than one run.  Beyond the
-    limit a shuffled semi join is used.
-    """
+    """Distinct store keys that also occur in ``keys`` (a run's or batch's keys)."""
     wanted = keys.select(*KEY_COLUMNS).distinct()
-    right = F.broadcast(wanted) if wanted.count() <= BROADCAST_KEY_LIMIT else wanted
     held = with_article_key(store.select("title", "date_time")).select(*KEY_COLUMNS)
-    return held.join(right, KEY_COLUMNS, "left_semi").distinct()
+    return held.join(wanted, KEY_COLUMNS, "left_semi").distinct()
 
 
 def compact_article_store(store: DataFrame) -> DataFrame:

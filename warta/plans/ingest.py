@@ -10,8 +10,8 @@ The run is a chain of DataFrame operators (:mod:`warta.operators.crawl`):
 Cut-offs are applied in that order, so duplicates and failures never use up
 a site's quota.  The new records are checkpointed before the append, so the
 append and everything returned afterwards see one fixed set of rows, not a
-re-evaluation against the enlarged store; a second run over the same inputs
-therefore appends nothing.
+re-evaluation against the enlarged store.  A second run without a quota
+therefore appends nothing; with one, it goes on where the first stopped.
 """
 
 from __future__ import annotations
@@ -90,12 +90,27 @@ class CrawlRun:
     def kept(self) -> DataFrame:
         return crawl.dedup_keep_first(self.candidates)
 
-    def statuses(self) -> DataFrame:
-        return crawl.ingest_status(self.looked_up, self.kept)
+    @cached_property
+    def kept_in_run(self) -> DataFrame:
+        """The records to save: each article key once, on whichever site it came first."""
+        return crawl.dedup_keep_first(self.candidates, across_sites=True)
+
+    def chosen(self, max_articles: int | None) -> DataFrame:
+        return self.kept_in_run if max_articles is None else crawl.newest_articles(
+            self.kept_in_run, max_articles)
+
+    def statuses(self, max_articles: int | None = None) -> DataFrame:
+        """Each link's outcome; links that only the quota left out have none."""
+        statuses = crawl.ingest_status(self.looked_up, self.kept_in_run)
+        if max_articles is None:
+            return statuses
+        links = ["site", "day", "url"]
+        left_out = self.kept_in_run.select(links).join(
+            self.chosen(max_articles).select(links), links, "left_anti")
+        return statuses.join(left_out, links, "left_anti")
 
     def new_records(self, max_articles: int | None) -> DataFrame:
-        chosen = self.kept if max_articles is None else crawl.newest_articles(self.kept,
-                                                                              max_articles)
+        chosen = self.chosen(max_articles)
         fields = self.records.drop("url")
         return chosen.select("page_id", "url").join(fields, "page_id").select(*OUTPUT_COLUMNS)
 
@@ -124,6 +139,6 @@ def run_ingest(spark: SparkSession, index_pages: DataFrame, article_pages: DataF
     (run.looked_up.where(F.col("error").isNotNull())
      .select("site", "day", "url", F.col("error").alias("reason"))
      .write.mode("overwrite").parquet(f"{out}/quarantine"))
-    crawl.ingest_report(run.statuses()).write.mode("overwrite").parquet(f"{out}/report")
+    crawl.ingest_report(run.statuses(max_articles)).write.mode("overwrite").parquet(f"{out}/report")
     store.append(store_rows(new))
     return new

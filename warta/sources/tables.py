@@ -22,28 +22,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A Parquet file written as one row group is read by a single task however
-    large it is; every per-row step after it (parsing, tokenizing) would then
-    run on one core.  Such a scan is spread round-robin over the default
-    parallelism.  Large inputs already scan in many splits and are returned
-    unchanged, so they pay no extra shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
+def read_table(spark: SparkSession, tables_dir: str, name: str,
+               partitions: int | None = None) -> DataFrame:
+    """Scan one table of a table folder with its declared schema.
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan one table of a table folder with its declared schema."""
+    ``partitions`` deals the rows out anew after the scan.  That helps where one
+    large row group would keep a single task busy, and costs a shuffle.
+    """
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schemas.nullable(schema))
-    return spread_narrow_scan(reader.parquet(table_path(tables_dir, name)))
+    table = reader.parquet(table_path(tables_dir, name))
+    return table.repartition(partitions) if partitions else table
 
 
 def stored_articles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,9 +8,8 @@ The store as readers see it is the base plus, per key, the earliest logged
 record, so the result is the same for any split of the stream into batches,
 for restarts, and for replayed batches.
 
-Lookups against the (large) base keys and the log are semi joins that
-broadcast the batch's keys, whose number the trigger limit bounds; above a
-size limit a shuffled join is used instead.
+Lookups against the (large) base keys and the log are semi joins with the
+batch's keys, whose number the trigger limit bounds.
 """
 
 from __future__ import annotations
@@ -27,15 +26,11 @@ from warta.streaming.batches import read_batches, write_batch
 
 RECORD_COLUMNS = ["page_id", "url", "title", "reporter", "editor", "date_raw", "published_at",
                   "content"]
-BROADCAST_KEY_LIMIT = 2_000_000
 
 
-def keys_among(big: DataFrame, small_keys: DataFrame) -> DataFrame:
-    """Rows of ``big`` whose key occurs in ``small_keys``, without shuffling ``big``
-    when the small side is small enough to broadcast."""
-    n = small_keys.count()
-    right = F.broadcast(small_keys) if n <= BROADCAST_KEY_LIMIT else small_keys
-    return big.join(right, KEY_COLUMNS, "left_semi")
+def keys_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose key occurs in ``keys``."""
+    return rows.join(keys, KEY_COLUMNS, "left_semi")
 
 
 class StreamIngest:
