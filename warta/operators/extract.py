@@ -3,7 +3,7 @@
 Pages are filtered to successful fetches, parsed once each
 (:mod:`warta.operators.html`), and reduced with array expressions.  Repeated
 deliveries of a page (same ``page_id``) are removed *after* parsing, on the
-much smaller extracted rows, so the HTML itself is never shuffled.
+much smaller extracted rows, so the HTML itself is not shuffled here.
 """
 
 from __future__ import annotations
