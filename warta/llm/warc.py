@@ -116,21 +116,15 @@ def parse_record(record: bytes) -> tuple:
             _key(headers.get("WARC-Refers-To")), length, digest, None if revisit else payload)
 
 
-def with_revisits(pages: DataFrame) -> DataFrame:
-    """Add ``digest`` (SHA-1, hex), ``payload_bytes`` and ``refers_to``.
+def revisits(pages: DataFrame) -> DataFrame:
+    """(key, digest, refers_to) of the pages whose payload (by ``digest``) a larger key has too.
 
-    ``refers_to`` is the largest key with an equal payload; it is null for that
-    key itself, and only there the payload stays.  Digests are counted before
-    they are joined, and only those that occur twice are joined.
+    Digests are counted before they are joined, and payloads take no part.
     """
-    pages = pages.withColumns({"digest": F.sha1("payload"),
-                               "payload_bytes": F.octet_length("payload").cast("long")})
-    holders = (pages.groupBy("digest").agg(F.max("key").alias("holder"), F.count("*").alias("n"))
-               .where("n > 1").select("digest", "holder"))
-    revisit = F.col("holder") != F.col("key")
-    return pages.join(holders, "digest", "left").select(
-        "key", "url", "digest", "payload_bytes", F.when(revisit, F.col("holder")).alias("refers_to"),
-        F.when(revisit, F.lit(None)).otherwise(F.col("payload")).alias("payload"))
+    holders = (pages.groupBy("digest").agg(F.max("key").alias("refers_to"), F.count("*").alias("n"))
+               .where("n > 1").select("digest", "refers_to"))
+    return (pages.select("key", "digest").join(holders, "digest").where("key != refers_to")
+            .select("key", "digest", "refers_to").distinct())
 
 
 def shard_borders(pages: DataFrame, n_shards: int) -> tuple[DataFrame, int, int]:
@@ -168,15 +162,22 @@ def write(pages: DataFrame, folder: str, file_bytes: int = 1 << 30, n_shards: in
     pages = pages.select("key", "url", F.coalesce(F.col("payload").cast("binary"),
                                                   F.lit(b"")).alias("payload"))
     borders, low, width = shard_borders(pages, n_shards)
-    records = (with_revisits(pages).withColumn("range", _range(low, width))
+    pages = pages.withColumns({"digest": F.sha1("payload"),
+                               "payload_bytes": F.octet_length("payload").cast("long")})
+    # References travel as rows of their own, each just before its page, so the
+    # payloads are shuffled once only.
+    records = (pages.unionByName(revisits(pages), allowMissingColumns=True)
+               .withColumn("range", _range(low, width))
                .join(F.broadcast(borders), "range").drop("range")
                .repartitionById(n_shards, "shard")
-               .sortWithinPartitions("shard", "key", "digest", "url"))
+               .sortWithinPartitions("shard", "key", "digest", F.col("refers_to").desc_nulls_last(),
+                                     "url"))
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _file_system(folder)
         system.create_dir(f"{root}/_temporary", recursive=True)
         shard, number, out, done = None, 0, None, []
+        reference = None
 
         def close() -> None:
             if out:
@@ -185,6 +186,12 @@ def write(pages: DataFrame, folder: str, file_bytes: int = 1 << 30, n_shards: in
 
         for batch in batches:
             for row in batch.to_pylist():
+                if row["refers_to"] is not None:
+                    reference = row
+                    continue
+                own = reference and (reference["key"], reference["digest"]) == (
+                    row["key"], row["digest"])
+                refers_to = reference["refers_to"] if own else None
                 if row["shard"] != shard or size >= file_bytes:
                     close()
                     number = number + 1 if row["shard"] == shard else 0
@@ -195,7 +202,7 @@ def write(pages: DataFrame, folder: str, file_bytes: int = 1 << 30, n_shards: in
                     done.append({"shard": shard, "file": name, "temporary": temporary})
                 digest = base64.b32encode(bytes.fromhex(row["digest"])).decode()
                 member = format_record(row["key"], row["url"], row["payload"],
-                                       row["payload_bytes"], digest, row["refers_to"], date)
+                                       row["payload_bytes"], digest, refers_to, date)
                 out.write(member)
                 size, n = size + len(member), n + 1
         close()
