@@ -3,6 +3,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tests.builders import ORIGIN, article_html, pages_df, store_df
 from warta.jobs.crawl import unseen_articles
 from warta.operators import extract, preprocess
 from warta.functions import sentiment
@@ -95,3 +96,12 @@ def test_stream_daily_counts_count_distinct_pages_and_urls(spark, sf001):
     got = {(r.site, r.day): (r.n_pages, r.n_urls)
            for r in counts.current_daily_counts(spark, out).collect()}
     assert got == batch
+
+
+def test_a_stream_that_starts_with_failed_pages_goes_on(spark):
+    root = tempfile.mkdtemp(prefix="warta-test-stream-")
+    ingest = StreamIngest(spark, store_df(spark, []), root)
+    ingest.process_batch(pages_df(spark, [(1, f"{ORIGIN}/read/1", 404, None)]), 0)
+    assert ingest.appended().count() == 0
+    ingest.process_batch(pages_df(spark, [(2, f"{ORIGIN}/read/2", 200, article_html("Baru"))]), 1)
+    assert [r.page_id for r in ingest.appended().collect()] == [2]

@@ -21,8 +21,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """All written batches (optionally only those before ``before``), or None."""
-    if not fs.exists(spark, path):
+    """All written batches (optionally only those before ``before``), or None.
+
+    A batch without rows leaves a folder without partitions.
+    """
+    if not any(name.startswith("batch_id=") for name in fs.list_dirs(spark, path)):
         return None
     df = spark.read.parquet(path)
     if before is not None:
