@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +63,7 @@ def features(tokens: Column | str) -> Column:
 
 
 @F.udf(VectorUDT())
-def _difference(a: SparseVector, b: SparseVector) -> SparseVector:
+def _difference(a, b):
     left, right = set(a.indices.tolist()), set(b.indices.tolist())
     return Vectors.sparse(a.size, {**dict.fromkeys(left - right, 1.0),
                                    **dict.fromkeys(right - left, -1.0)})
