@@ -94,10 +94,11 @@ def test_a_rerun_appends_nothing_and_ids_stay_unique(spark):
     assert sorted(r.url for r in first.collect()) == [f"{ORIGIN}/read/a", f"{ORIGIN}/read/d"]
     second = run_ingest(spark, idx, arts, st, os.path.join(base, "run2"), max_articles=2,
                         newest=NEWEST, oldest=NEWEST)
-    assert sorted(r.url for r in second.collect()) == [f"{ORIGIN}/read/e"]
-    third = run_ingest(spark, idx, arts, st, os.path.join(base, "run3"), max_articles=2,
+    assert second.count() == 0 and st.read().count() == 3
+    # Another quota makes another run, which finds the article that is left.
+    third = run_ingest(spark, idx, arts, st, os.path.join(base, "run3"), max_articles=3,
                        newest=NEWEST, oldest=NEWEST)
-    assert third.count() == 0
+    assert sorted(r.url for r in third.collect()) == [f"{ORIGIN}/read/e"]
     rows = st.read().collect()
     assert len(rows) == 4
     assert len({r.article_id for r in rows}) == 4
@@ -107,6 +108,24 @@ def test_a_rerun_appends_nothing_and_ids_stay_unique(spark):
     assert [(r.url, r.reason) for r in quarantine] == [(f"{ORIGIN}/read/c", "http_404")]
 
 
+def test_only_linked_pages_are_parsed(spark):
+    idx = pages_df(spark, [(1, index_url(D1), 200, index_html(["/read/a"]))])
+    arts = pages_df(spark, [(10, f"{ORIGIN}/read/a", 200, article_html("A")),
+                            (11, f"{ORIGIN}/read/unlinked", 200, article_html("B"))])
+    run = CrawlRun(idx, arts, store_df(spark, []), NEWEST, NEWEST)
+    assert [r.page_id for r in run.linked_pages.collect()] == [10]
+    assert [r.title for r in run.records.collect()] == ["A"]
+
+
+def test_a_full_run_repeated_finds_only_duplicates(spark, sf001):
+    from warta.jobs.crawl import crawl_ingest_rerun
+    first, second = {}, {}
+    for r in crawl_ingest_rerun(spark, sf001).collect():
+        (first if r.run == 1 else second)[r.site, r.day, r.url] = r.status
+    assert "saved" in first.values()
+    assert second == {k: "duplicate" if s == "saved" else s for k, s in first.items()}
+
+
 def test_backfill_laws_on_the_sample_tables(spark, sf001):
     from warta.jobs.crawl import backfill_ingest
     from warta.operators.store_quality import store_keys

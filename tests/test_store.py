@@ -8,7 +8,8 @@ from warta import schemas
 from warta.jobs.text_stages import export_articles, import_articles
 from warta.operators.store_quality import compact_article_store, duplicate_store_keys
 from warta.sources.csv_io import read_csv
-from warta.sources.store import load_store_or_empty
+from warta.plans.store_maintenance import compact_store
+from warta.sources.store import ArticleStore, load_store_or_empty
 from warta.sources.tables import stored_articles
 
 STORE = ("article_id long, url string, title string, reporter string, editor string, "
@@ -75,6 +76,23 @@ def test_missing_or_empty_stores_read_as_empty_tables(spark):
     assert read_csv(spark, csv_dir, schemas.nullable(schemas.STORED_ARTICLES)).count() == 0
 
 
+def test_compaction_takes_effect_for_readers_and_later_appends(spark):
+    folder = tempfile.mkdtemp(prefix="warta-test-compact-")
+    base = odd_rows(spark)
+    base.union(base.withColumn("article_id", F.col("article_id") + 10)).write.parquet(
+        os.path.join(folder, "base"))
+    store = ArticleStore(spark, os.path.join(folder, "store"), base=os.path.join(folder, "base"))
+    records = base.drop("article_id", "saved_at")
+    store.append(records, run="first")
+    assert store.read().count() == 9
+    compacted = compact_store(store, os.path.join(folder, "report"))
+    assert sorted(r.article_id for r in compacted.collect()) == [1, 2, 3]
+    assert spark.read.parquet(os.path.join(folder, "report")).first().rows_removed == 6
+    assert store.holds_run("first") and not store.holds_run("second")
+    store.append(records.limit(1), run="second")
+    assert store.read().count() == store.read().select("article_id").distinct().count() == 4
+
+
 def test_compaction_is_a_subset_and_idempotent(spark, odd):
     store = stored_articles(spark, odd)
     once = compact_article_store(store)

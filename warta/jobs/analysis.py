@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import IDF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from warta.functions import text
 from warta.jobs.oracle_sql import TFIDF_CTES
-from warta.operators import clustering, features
+from warta.operators import clustering, features, preprocess, reports
 from warta.plans.analyze import run_analysis
 from warta.session import work_dir
 from warta.sources.tables import stored_articles
@@ -31,7 +34,8 @@ def _tf_and_idf(spark: SparkSession, tables_dir: str):
 
 def idf_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document frequency and inverse document frequency of every bucket."""
-    return _tf_and_idf(spark, tables_dir)[1]
+    store = stored_articles(spark, tables_dir)
+    return features.idf_table(features.hashing_tf_rows(store), store.count())
 
 
 IDF_FIT_SQL = f"""
@@ -182,36 +186,45 @@ def pca_project(spark: SparkSession, tables_dir: str) -> DataFrame:
         feats.unpersist()
 
 
-def _analysis(spark: SparkSession, tables_dir: str):
+def analyze_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points per article: 2-D coordinates, cluster and sentiment label."""
     from warta.plans.analyze import documents_from_store
     return run_analysis(spark, documents_from_store(stored_articles(spark, tables_dir)),
-                        work_dir(spark, "analysis"))
+                        work_dir(spark, "analysis")).points
 
 
-def analyze_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Points per article: 2-D coordinates, cluster and sentiment label."""
-    return _analysis(spark, tables_dir).points
+def _clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(article_id, cluster, sentiment) of every article under a fitted k-means model."""
+    feats = _feature_table(spark, tables_dir)
+    try:
+        return _written(spark, clustering.fit_kmeans(feats).transform(feats).select(
+            "article_id", "cluster", "sentiment"), "clusters")
+    finally:
+        feats.unpersist()
 
 
 def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles per fitted cluster."""
-    return (_analysis(spark, tables_dir).points.groupBy("cluster")
-            .agg(F.count(F.lit(1)).alias("n")))
+    return _clustered(spark, tables_dir).groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
 
 
 def cluster_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silhouette of the fitted three-cluster model, with the cluster count."""
-    result = _analysis(spark, tables_dir)
-    n = result.points.select("cluster").distinct().count()
-    return spark.createDataFrame([(result.silhouette, len(result.kmeans.clusterCenters()), n)],
-                                 "silhouette double, k int, non_empty_clusters long")
+    feats = _feature_table(spark, tables_dir)
+    try:
+        model = clustering.fit_kmeans(feats)
+        assigned = model.transform(feats)
+        row = (clustering.silhouette(assigned), len(model.clusterCenters()),
+               assigned.select("cluster").distinct().count())
+    finally:
+        feats.unpersist()
+    return spark.createDataFrame([row], "silhouette double, k int, non_empty_clusters long")
 
 
 def cluster_sentiment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted clusters against sentiment labels: counts and share of each cluster."""
     from warta.operators.reports import share_pct
-    points = _analysis(spark, tables_dir).points
-    counts = points.groupBy("cluster", "sentiment").agg(F.count(F.lit(1)).alias("n"))
+    counts = _clustered(spark, tables_dir).groupBy("cluster", "sentiment").agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy("cluster"))
     return counts.select("cluster", "sentiment", "n",
                          share_pct(F.col("n"), total).alias("pct_of_cluster"))
@@ -219,14 +232,25 @@ def cluster_sentiment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_terms_per_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most characteristic terms of each fitted cluster."""
-    store = stored_articles(spark, tables_dir)
-    points = _analysis(spark, tables_dir).points
-    return clustering_terms(store, points, 10)
+    labels = _clustered(spark, tables_dir).select("article_id", "cluster")
+    return features.characteristic_terms(stored_articles(spark, tables_dir), labels, 10)
 
 
-def clustering_terms(store: DataFrame, points: DataFrame, k: int = 10) -> DataFrame:
-    from warta.operators.features import characteristic_terms
-    return characteristic_terms(store, points.select("article_id", "cluster"), k)
+def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five articles as they look after each stage, from cleaned text to weighted features.
+
+    The weights come from the document frequencies of the whole store.
+    """
+    store = stored_articles(spark, tables_dir)
+    weights = IDF(inputCol="rawFeatures", outputCol="features").fit(
+        features.hashing_tf(features.article_words(store)))
+    cleaned = preprocess.preprocess_articles(reports.preview_rows(store, store.columns))
+    joined = cleaned.withColumn("filtered_words", text.concat_text(
+        F.col("title_filtered"), F.col("content_filtered")))
+    words = joined.withColumn("words", text.tokenize(F.col("filtered_words")))
+    return weights.transform(features.hashing_tf(words)).select(
+        *words.columns, vector_to_array("rawFeatures").alias("raw_features"),
+        vector_to_array("features").alias("features"))
 
 
 def end_to_end_run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -231,8 +231,11 @@ def compact_article_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store with one record per article key, the earliest saved copy."""
     from warta.plans.store_maintenance import compact_store
     from warta.session import work_dir
-    return compact_store(spark, stored_articles(spark, tables_dir),
-                         work_dir(spark, "compacted-store"))
+    from warta.sources.store import ArticleStore
+    from warta.sources.tables import table_path
+    root = work_dir(spark, "compaction")
+    store = ArticleStore(spark, f"{root}/store", base=table_path(tables_dir, "stored_articles"))
+    return compact_store(store, f"{root}/report")
 
 
 COMPACT_ARTICLE_STORE_SQL = f"""

@@ -101,7 +101,7 @@ def unseen_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extracted articles whose key the store does not hold."""
     records = extract.extract_articles(article_pages(spark, tables_dir))
     unseen = crawl.unseen_articles(records, stored_articles(spark, tables_dir))
-    return unseen.select("page_id", "url", "title", "date_key")
+    return unseen.select("page_id", "url", F.col("title_key").alias("title"), "date_key")
 
 
 def dedup_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,6 +197,18 @@ def backfill_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest(spark, tables_dir, None)
 
 
+def crawl_ingest_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each link's outcome in two equal uncapped runs over one store; the second saves nothing."""
+    root = work_dir(spark, "rerun")
+    store = ArticleStore(spark, f"{root}/store", base=table_path(tables_dir, "stored_articles"))
+    links = []
+    for n in (1, 2):
+        run_ingest(spark, index_pages(spark, tables_dir), article_pages(spark, tables_dir), store,
+                   f"{root}/run-{n}", max_articles=None)
+        links.append(spark.read.parquet(f"{root}/run-{n}/links").select(F.lit(n).alias("run"), "*"))
+    return links[0].union(links[1])
+
+
 def refetched_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article URLs fetched more than once, with failures and distinct bodies."""
     from warta.operators.reports import refetched_urls as refetched

@@ -214,9 +214,10 @@ def unseen_articles(records: DataFrame, store: DataFrame) -> DataFrame:
     The store is first reduced to the distinct keys the records could clash
     with, so a key repeated in many stored rows is one row per task; AQE splits
     a hot key on the record side.  The records are checkpointed first, so they
-    are computed (parsed) once.
+    are computed (parsed) once; of the extracted fields only the key is kept.
     """
-    keyed = with_record_key(records).checkpoint()
+    keyed = with_record_key(records).drop(
+        "title", "reporter", "editor", "date_raw", "published_at", "content").checkpoint()
     held = store_keys_among(store, keyed)
     return keyed.join(held, ["title_key", "date_key"], "left_anti")
 

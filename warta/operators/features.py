@@ -102,15 +102,18 @@ def tfidf_features(store: DataFrame, num_features: int = NUM_FEATURES, keep=("ar
 def top_terms(store: DataFrame, k: int = 50) -> DataFrame:
     """The k terms in the most articles (then most occurrences, then by term).
 
-    Both aggregations combine map-side, so very common terms do not
-    concentrate rows in one task; the final top-k is a bounded
-    ``TakeOrderedAndProject``.
+    Each article's words are sorted, which marks the first of equal ones; one
+    aggregation then counts articles and occurrences.  It combines map-side, so
+    very common terms do not concentrate rows in one task; the final top-k is a
+    bounded ``TakeOrderedAndProject``.
     """
-    toks = explode_rows(article_words(store), F.col("words"), "term")
-    per_doc = (toks.where(F.col("term") != "")
-               .groupBy("article_id", "term").agg(F.count(F.lit(1)).alias("c")))
-    terms = per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"),
-                                        F.sum("c").cast("long").alias("tf"))
+    ordered = article_words(store).select(F.array_sort("words").alias("ordered"))
+    marked = F.transform("ordered", lambda word, i: F.struct(
+        word.alias("term"),
+        ((i == 0) | (F.get("ordered", i - 1) != word)).cast("long").alias("is_first")))
+    terms = (explode_rows(ordered, marked, "w", keep=()).where(F.col("w.term") != "")
+             .groupBy(F.col("w.term").alias("term"))
+             .agg(F.sum("w.is_first").alias("doc_freq"), F.count(F.lit(1)).alias("tf")))
     top = terms.orderBy(F.desc("doc_freq"), F.desc("tf"), F.asc("term")).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(F.desc("doc_freq"), F.desc("tf"), F.asc("term")))
@@ -122,19 +125,19 @@ def characteristic_terms(store: DataFrame, labels: DataFrame, k: int = 10) -> Da
     """The k terms most over-represented in each group of articles.
 
     A term's score in group g is its document share in g minus its share in
-    all articles; ties go to more documents in g, then to the term.  Both
-    document-frequency tables are partial aggregations over distinct
-    (article, term) pairs, and ``row_number() <= k`` gets a partial
-    window-group limit before its shuffle.
+    all articles that have a label; ties go to more documents in g, then to the
+    term.  Articles get their label before their terms are listed.  The counts
+    per group are a partial aggregation, their sum is the overall count, and
+    ``row_number() <= k`` gets a partial window-group limit before its shuffle.
     """
-    terms = (explode_rows(article_words(store), F.array_distinct("words"), "term")
+    labelled = article_words(store).join(labels, "article_id")
+    terms = (explode_rows(labelled, F.array_distinct("words"), "term", keep=("cluster",))
              .where(F.col("term") != ""))
-    labelled = terms.join(labels, "article_id")
-    group_df = labelled.groupBy("cluster", "term").agg(F.count(F.lit(1)).alias("doc_freq"))
-    all_df = terms.groupBy("term").agg(F.count(F.lit(1)).alias("all_doc_freq"))
+    group_df = terms.groupBy("cluster", "term").agg(F.count(F.lit(1)).alias("doc_freq"))
+    overall = F.sum("doc_freq").over(Window.partitionBy("term"))
     sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_group"))
     n_all = labels.count()
-    scored = (group_df.join(all_df, "term").join(F.broadcast(sizes), "cluster")
+    scored = (group_df.withColumn("all_doc_freq", overall).join(F.broadcast(sizes), "cluster")
               .withColumn("share", F.col("doc_freq") / F.col("n_group"))
               .withColumn("share_overall", F.col("all_doc_freq") / F.lit(float(n_all)))
               .withColumn("score", F.col("share") - F.col("share_overall")))

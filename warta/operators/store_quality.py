@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warta.functions import dates, text, web
@@ -47,9 +47,11 @@ def compact_article_store(store: DataFrame) -> DataFrame:
 
 def duplicate_store_keys(store: DataFrame) -> DataFrame:
     """Keys stored more than once, with their copy count, first id and number
-    of distinct contents (NULL counting as one value)."""
-    keyed = with_article_key(store.select("article_id", "title", "date_time", "content",
-                                          "saved_at"))
+    of distinct contents (NULL counting as one value).
+
+    Contents are compared by their SHA-256 digest, so no text is shuffled."""
+    keyed = with_article_key(store.select("article_id", "title", "date_time", "saved_at",
+                                          F.sha2("content", 256).alias("content")))
     per_content = (keyed.groupBy(*KEY_COLUMNS, "content")
                    .agg(F.count(F.lit(1)).alias("n"),
                         F.min(F.struct("saved_at", "article_id")).alias("first")))
@@ -79,8 +81,8 @@ def empty_field_counts(store: DataFrame) -> DataFrame:
 VALID_URL_PATTERN = r"^https://[^/]+/read/"
 
 
-def validation_failures(store: DataFrame) -> DataFrame:
-    """One row per (article_id, rule) that a stored record fails."""
+def failed_rules() -> Column:
+    """The names of the rules that a stored record fails, as an array."""
     def blank(c):
         return F.col(c).isNull() | text.is_blank(F.col(c))
 
@@ -91,13 +93,4 @@ def validation_failures(store: DataFrame) -> DataFrame:
         ("bad_date", dates.parse_published_at(F.col("date_time")).isNull()),
         ("bad_url", F.col("url").isNull() | ~F.col("url").rlike(VALID_URL_PATTERN)),
     ]
-    failed = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]),
-                      lambda r: r.isNotNull())
-    return (store.select("article_id", F.explode(failed).alias("rule")))
-
-
-def split_valid(store: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean records, failures) of a store; clean records pass on unchanged."""
-    failures = validation_failures(store)
-    clean = store.join(failures.select("article_id").distinct(), "article_id", "left_anti")
-    return clean, failures
+    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))

@@ -10,12 +10,16 @@ The run is a chain of DataFrame operators (:mod:`warta.operators.crawl`):
 Cut-offs are applied in that order, so duplicates and failures never use up
 a site's quota.  The new records are checkpointed before the append, so the
 append and everything returned afterwards see one fixed set of rows, not a
-re-evaluation against the enlarged store.  A second run without a quota
-therefore appends nothing; with one, it goes on where the first stopped.
+re-evaluation against the enlarged store.
+
+The store remembers each run by its parameters and the fetches it saw.  The
+same run repeated appends nothing, so a job can be retried at any time; new
+fetches or another quota make a new run.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -25,6 +29,7 @@ from pyspark.sql import functions as F
 from warta.functions import dates
 from warta.operators import crawl, extract
 from warta.operators.html import DEFAULT_PROFILE, SiteProfile
+from warta.session import work_dir
 from warta.sources.store import ArticleStore
 
 OUTPUT_COLUMNS = ["url", "title", "reporter", "editor", "date_raw", "published_at", "content"]
@@ -69,15 +74,28 @@ class CrawlRun:
     def looked_up(self) -> DataFrame:
         links = self.day_links.join(self.kept_days.select("site", "day"), ["site", "day"],
                                     "left_semi")
-        return crawl.lookup_article_pages(links, crawl.url_resolution(self.article_pages))
+        looked_up = crawl.lookup_article_pages(links, crawl.url_resolution(self.article_pages))
+        return looked_up.checkpoint() if self.materialize_records else looked_up
 
-    # Checkpoint the extracted records when several actions need them (the
-    # parse is the costliest step and would otherwise run once per action).
+    # Checkpoint the links and the extracted records when several actions need
+    # them (the parse is the costliest step and would otherwise run once per action).
     materialize_records: bool = False
 
+    @cached_property
+    def linked_pages(self) -> DataFrame:
+        """The article pages that the crawl reached; no others are parsed.
+
+        Their ids are written first, so Spark chooses the join by their real size.
+        """
+        path = work_dir(self.article_pages.sparkSession, "linked-pages")
+        (self.looked_up.where(F.col("page_id").isNotNull()).select("page_id").distinct()
+         .write.parquet(path))
+        linked = self.article_pages.sparkSession.read.parquet(path)
+        return self.article_pages.join(linked, "page_id", "left_semi")
+
     @cached_property
     def records(self) -> DataFrame:
-        records = extract.extract_articles(self.article_pages, self.profile)
+        records = extract.extract_articles(self.linked_pages, self.profile)
         return records.checkpoint() if self.materialize_records else records
 
     @cached_property
@@ -122,16 +140,28 @@ def store_rows(records: DataFrame) -> DataFrame:
                           "content")
 
 
+def run_key(index_pages: DataFrame, article_pages: DataFrame, *parameters) -> str:
+    """Names a run: equal parameters over equal fetches give the same key."""
+    fetch = F.xxhash64("page_id", "url", "fetched_at", "http_status").cast("decimal(38,0)")
+    seen = [tuple(pages.agg(F.count(F.lit(1)), F.sum(fetch)).first())
+            for pages in (index_pages, article_pages)]
+    return hashlib.sha256(repr((seen, parameters)).encode()).hexdigest()
+
+
 def run_ingest(spark: SparkSession, index_pages: DataFrame, article_pages: DataFrame,
                store: ArticleStore, out_dir: str, max_articles: int | None = 10,
                newest=crawl.NEWEST_DAY, oldest=crawl.OLDEST_DAY,
                profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Run one crawl and append its new articles to ``store``.
 
-    Writes ``<out_dir>/quarantine`` (failed or missing links with a reason)
-    and ``<out_dir>/report`` (links per site and outcome).  Returns the new
-    records (``url`` plus the extracted fields), fixed by a checkpoint.
+    Writes ``<out_dir>/quarantine`` (failed or missing links with a reason),
+    ``<out_dir>/links`` (each link's outcome) and ``<out_dir>/report`` (links
+    per site and outcome).  Returns the new records (``url`` plus the extracted
+    fields), fixed by a checkpoint.
     """
+    key = run_key(index_pages, article_pages, max_articles, str(newest), str(oldest), profile)
+    if store.holds_run(key):
+        max_articles = 0  # this run has taken its share already
     run = CrawlRun(index_pages, article_pages, store.read(), newest, oldest, profile,
                    materialize_records=True)
     new = run.new_records(max_articles).checkpoint()
@@ -139,6 +169,9 @@ def run_ingest(spark: SparkSession, index_pages: DataFrame, article_pages: DataF
     (run.looked_up.where(F.col("error").isNotNull())
      .select("site", "day", "url", F.col("error").alias("reason"))
      .write.mode("overwrite").parquet(f"{out}/quarantine"))
-    crawl.ingest_report(run.statuses(max_articles)).write.mode("overwrite").parquet(f"{out}/report")
-    store.append(store_rows(new))
+    (run.statuses(max_articles).select("site", "day", "url", "status")
+     .write.mode("overwrite").parquet(f"{out}/links"))
+    crawl.ingest_report(spark.read.parquet(f"{out}/links")).write.mode("overwrite").parquet(
+        f"{out}/report")
+    store.append(store_rows(new), run=key)
     return new

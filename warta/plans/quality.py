@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warta.operators import extract
-from warta.operators.store_quality import validation_failures
+from warta.operators.store_quality import failed_rules
 
 
 def run_validation(spark: SparkSession, store: DataFrame, out_dir: str) -> DataFrame:
-    """Write ``quarantine`` (failing records with their failed rules) and
-    ``clean`` (records failing no rule, unchanged); return the failures."""
+    """Write ``quarantine`` (failing records with their failed ``rules``) and
+    ``clean`` (records failing no rule, unchanged); return one row per failure.
+
+    Every rule looks at one record only, so both tables are plain filters.
+    """
     out = out_dir.rstrip("/")
-    failures = validation_failures(store)
-    failures.write.mode("overwrite").parquet(f"{out}/failures")
-    failed = spark.read.parquet(f"{out}/failures")
-    rules = failed.groupBy("article_id").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
-    store.join(rules, "article_id").write.mode("overwrite").parquet(f"{out}/quarantine")
-    store.join(rules, "article_id", "left_anti").write.mode("overwrite").parquet(f"{out}/clean")
-    return failed
+    checked = store.withColumn("rules", failed_rules())
+    checked.where(F.size("rules") > 0).write.mode("overwrite").parquet(f"{out}/quarantine")
+    (checked.where(F.size("rules") == 0).drop("rules")
+     .write.mode("overwrite").parquet(f"{out}/clean"))
+    return spark.read.parquet(f"{out}/quarantine").select(
+        "article_id", F.explode("rules").alias("rule"))
 
 
 def run_page_quarantine(spark: SparkSession, article_pages: DataFrame, index_pages: DataFrame,

@@ -1,51 +1,26 @@
-"""Store maintenance: compaction into a new, atomically published version.
-
-A store folder holds versions ``version=<n>``; each is a complete table.
-A version counts only once Spark's job commit wrote its ``_SUCCESS``
-marker, so readers never see a half-written compaction, and the previous
-version stays readable until then.
-"""
+"""Store maintenance: compaction to one record per article key."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from warta import schemas
 from warta.operators.store_quality import compact_article_store
-from warta.sources import fs
-
-VERSION_PREFIX = "version="
-
-
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest committed version of a versioned store, if any."""
-    versions = []
-    for name in fs.list_dirs(spark, root):
-        if name.startswith(VERSION_PREFIX) and fs.exists(spark, f"{root}/{name}/_SUCCESS"):
-            versions.append(int(name[len(VERSION_PREFIX):]))
-    return f"{root}/{VERSION_PREFIX}{max(versions)}" if versions else None
-
-
-def publish_version(spark: SparkSession, df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version of ``root``; return its path."""
-    names = [n for n in fs.list_dirs(spark, root) if n.startswith(VERSION_PREFIX)]
-    nxt = 1 + max([int(n[len(VERSION_PREFIX):]) for n in names] or [0])
-    path = f"{root.rstrip('/')}/{VERSION_PREFIX}{nxt}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
+from warta.sources.store import ArticleStore
 
 
-def compact_store(spark: SparkSession, store: DataFrame, root: str) -> DataFrame:
-    """Publish the store with one record per article key as a new version.
+def compact_store(store: ArticleStore, report_path: str) -> DataFrame:
+    """Replace the store's content by one record per article key and return it.
 
-    Writes a one-row report ``(rows_before, rows_after, rows_removed)`` to
-    ``<root>/report`` and returns the published table.
+    Readers see the old content until the new one is committed.  Writes a
+    one-row report ``(rows_before, rows_after, rows_removed)``.
     """
-    compacted = compact_article_store(store)
-    path = publish_version(spark, compacted, root)
-    result = spark.read.schema(schemas.nullable(schemas.STORED_ARTICLES)).parquet(path)
-    n_before, n_after = store.count(), result.count()
-    report = spark.createDataFrame([(n_before, n_after, n_before - n_after)],
-                                   "rows_before long, rows_after long, rows_removed long")
-    report.write.mode("overwrite").parquet(f"{root.rstrip('/')}/report")
-    return result
+    before = store.read()
+    n_before = before.count()
+    store.replace(compact_article_store(before))
+    after = store.read()
+    n_after = after.count()
+    report = before.sparkSession.createDataFrame(
+        [(n_before, n_after, n_before - n_after)],
+        "rows_before long, rows_after long, rows_removed long")
+    report.write.mode("overwrite").parquet(report_path)
+    return after

@@ -11,12 +11,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warta import schemas
 from warta.operators.store_quality import STORE_COLUMNS
+from warta.sources import fs
+
 
 def empty_store(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.nullable(schemas.STORED_ARTICLES))
@@ -61,6 +65,11 @@ class ArticleStore:
 
     The base is the store as earlier runs left it; the root receives this
     deployment's appends.  Readers see their union.
+
+    ``replace`` writes a complete table ``version=<n>``.  Once Spark has
+    committed it, it takes the place of the base and of all appends so far, and
+    later appends go to ``appended-<n>``.  One writer at a time: an append that
+    runs during a replacement would be left behind.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
@@ -68,27 +77,43 @@ class ArticleStore:
         self.root = root.rstrip("/")
         self.base = base
 
-    @property
-    def appends_path(self) -> str:
-        return f"{self.root}/appended"
+    def _versions(self) -> list[int]:
+        """Numbers of all versions, those that never finished included."""
+        return [int(name.removeprefix("version=")) for name in fs.list_dirs(self.spark, self.root)
+                if name.startswith("version=")]
+
+    def version(self) -> int:
+        """The newest committed version; 0 before the first replacement."""
+        return max((v for v in self._versions()
+                    if fs.exists(self.spark, f"{self.root}/version={v}/_SUCCESS")), default=0)
 
     def read(self) -> DataFrame:
-        parts = []
-        if self.base is not None:
-            parts.append(load_store_or_empty(self.spark, self.base))
-        parts.append(load_store_or_empty(self.spark, self.appends_path))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.select(*STORE_COLUMNS)
+        version = self.version()
+        base = f"{self.root}/version={version}" if version else self.base
+        appended = load_store_or_empty(
+            self.spark, f"{self.root}/appended-{version}").select(*STORE_COLUMNS)
+        if base is None:
+            return appended
+        return load_store_or_empty(self.spark, base).select(*STORE_COLUMNS).unionByName(appended)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the store's whole content, for all readers at once."""
+        rows.write.parquet(f"{self.root}/version={max(self._versions(), default=0) + 1}")
+
+    def holds_run(self, run: str) -> bool:
+        """Whether the append named ``run`` was committed, before or after a replacement."""
+        return any(fs.exists(self.spark, f"{self.root}/appended-{v}/run={run}/_SUCCESS")
+                   for v in range(self.version() + 1))
 
     def max_article_id(self) -> int:
         row = self.read().agg(F.max("article_id")).first()
         return int(row[0]) if row and row[0] is not None else 0
 
-    def append(self, records: DataFrame, saved_at=None) -> None:
+    def append(self, records: DataFrame, saved_at=None, run: str | None = None) -> None:
         """Append records (store columns except ``article_id``/``saved_at``).
 
+        ``run`` names the append, so that ``holds_run`` finds it later.
+
         ``records`` must be materialized (checkpointed or read from a written
         table) so that ids stay stable if a task is retried.  Ids start above
         the store's current maximum and are unique within the append.
@@ -100,4 +125,5 @@ class ArticleStore:
             (F.lit(first_id) + F.monotonically_increasing_id()).alias("article_id"),
             *[c for c in STORE_COLUMNS if c not in ("article_id", "saved_at")],
             stamp.alias("saved_at"))
-        rows.write.mode("append").parquet(self.appends_path)
+        rows.write.mode("append").parquet(
+            f"{self.root}/appended-{self.version()}/run={run or uuid.uuid4().hex}")

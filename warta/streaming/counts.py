@@ -1,7 +1,8 @@
 """Running counts over the page stream (update mode, exactly-once output).
 
-Repeated deliveries of a page are removed with streaming ``dropDuplicates``
-on ``page_id``; its state lives in the checkpoint, so a restart neither
+Pages are parsed and labelled first.  Repeated deliveries are then removed
+with streaming ``dropDuplicates`` on ``page_id``, so only ids and labels are
+shuffled, never HTML; its state lives in the checkpoint, so a restart neither
 loses nor double-counts pages.  No watermark is used: pages arrive days
 after publication and must never be dropped as late.  Each micro-batch's
 updated groups are written to the batch's own partition; the current result
@@ -22,8 +23,8 @@ from warta.streaming.pages import fetched_ok
 
 
 def _records(pages: DataFrame, profile: SiteProfile) -> DataFrame:
-    unique = fetched_ok(pages).dropDuplicates(["page_id"])
-    parsed = extract.parse_article_pages(unique.select("page_id", "url", "html"), profile)
+    parsed = extract.parse_article_pages(fetched_ok(pages).select("page_id", "url", "html"),
+                                         profile)
     return extract.article_records(parsed, profile, keep=("page_id", "url"))
 
 
@@ -33,16 +34,17 @@ def sentiment_updates(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
     """Streaming count of distinct pages per sentiment label of their article."""
     docs = preprocess.documents(_records(pages, profile), keep=("page_id",))
     labelled = docs.select(
-        sentiment.lexicon_sentiment(F.col("filtered_words"), positive, negative)
-        .alias("sentiment"))
+        "page_id", sentiment.lexicon_sentiment(F.col("filtered_words"), positive, negative)
+        .alias("sentiment")).dropDuplicates(["page_id"])
     return labelled.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"))
 
 
 def daily_updates(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Streaming count of distinct pages per (site, publication day, url)."""
     records = _records(pages, profile)
-    return (records.select(web.site_of(F.col("url")).alias("site"),
+    return (records.select("page_id", web.site_of(F.col("url")).alias("site"),
                            F.to_date("published_at").alias("day"), "url")
+            .dropDuplicates(["page_id"])
             .groupBy("site", "day", "url").agg(F.count(F.lit(1)).alias("n_pages")))
 
 
