@@ -3,11 +3,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tests.builders import ORIGIN, article_html, pages_df, store_df
+from tests.builders import ORIGIN, article_html, index_html, index_url, pages_df
 from warta.jobs.crawl import unseen_articles
 from warta.operators import extract, preprocess
 from warta.functions import sentiment
-from warta.sources.tables import article_pages, stored_articles
+from warta.plans.ingest import run_ingest
+from warta.sources.store import ArticleStore
+from warta.sources.tables import article_pages, table_path
 from warta.streaming import counts
 from warta.streaming.ingest import StreamIngest
 from warta.streaming.pages import read_page_stream
@@ -53,7 +55,8 @@ def test_stream_ingest_equals_batch_answer_for_split_and_restarted_streams(spark
     root = tempfile.mkdtemp(prefix="warta-test-ingest-")
     landing = os.path.join(root, "landing")
     os.makedirs(landing)
-    ingest = StreamIngest(spark, stored_articles(spark, sf001), os.path.join(root, "store"))
+    store = ArticleStore(spark, os.path.join(root, "store"), table_path(sf001, "stored_articles"))
+    ingest = StreamIngest(store, os.path.join(root, "quarantine"))
     _drain_files(spark, lambda s, cp: ingest.start(s, cp).awaitTermination(),
                  reversed(files), os.path.join(root, "checkpoint"), landing)
     got = sorted(r.page_id for r in ingest.appended().collect())
@@ -100,8 +103,30 @@ def test_stream_daily_counts_count_distinct_pages_and_urls(spark, sf001):
 
 def test_a_stream_that_starts_with_failed_pages_goes_on(spark):
     root = tempfile.mkdtemp(prefix="warta-test-stream-")
-    ingest = StreamIngest(spark, store_df(spark, []), root)
+    ingest = StreamIngest(ArticleStore(spark, os.path.join(root, "store")),
+                          os.path.join(root, "quarantine"))
     ingest.process_batch(pages_df(spark, [(1, f"{ORIGIN}/read/1", 404, None)]), 0)
     assert ingest.appended().count() == 0
     ingest.process_batch(pages_df(spark, [(2, f"{ORIGIN}/read/2", 200, article_html("Baru"))]), 1)
     assert [r.page_id for r in ingest.appended().collect()] == [2]
+
+
+def test_readers_of_the_store_see_the_earliest_fetch_and_a_crawl_adds_no_streamed_article(spark):
+    root = tempfile.mkdtemp(prefix="warta-test-stream-")
+    store = ArticleStore(spark, os.path.join(root, "store"))
+    ingest = StreamIngest(store, os.path.join(root, "quarantine"))
+    url = f"{ORIGIN}/read/1"
+    late = pages_df(spark, [(2, url, 200, article_html("Baru", body="Kedua."))])
+    early = pages_df(spark, [(1, url, 200, article_html("Baru", body="Pertama."))])
+    for batch_id, pages in enumerate([late, early, late]):
+        ingest.process_batch(pages, batch_id)
+    ingest.process_batch(late, 2)  # replayed
+    assert [r.content for r in store.read().collect()] == ["Pertama."]
+    assert store.stream_log().count() == 2
+
+    other = f"{ORIGIN}/read/3"
+    index = pages_df(spark, [(1, index_url("2024-05-17"), 200, index_html([url, other]))])
+    crawled = early.union(pages_df(spark, [(3, other, 200, article_html("Lain"))]))
+    new = run_ingest(spark, index, crawled, store, os.path.join(root, "run"))
+    assert [r.title for r in new.collect()] == ["Lain"]
+    assert store.read().select("article_id").distinct().count() == 2

@@ -75,6 +75,11 @@ def format_key_time(ts: Column) -> Column:
     return F.substring(ts.cast("string"), 1, 19)
 
 
+def stored_date_time(published_at: Column, date_raw: Column) -> Column:
+    """What the store keeps as ``date_time``: the parsed time, else the raw date text."""
+    return F.coalesce(format_key_time(published_at), date_raw)
+
+
 def stored_date_key(date_time: Column) -> Column:
     """Date part of a stored record's article key.
 
@@ -86,7 +91,7 @@ def stored_date_key(date_time: Column) -> Column:
 
 def extracted_date_key(published_at: Column, date_raw: Column) -> Column:
     """Date part of a freshly extracted record's article key."""
-    return F.coalesce(format_key_time(published_at), date_raw, F.lit(""))
+    return F.coalesce(stored_date_time(published_at, date_raw), F.lit(""))
 
 
 def title_key(title: Column) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from warta.session import work_dir
-from warta.sources.tables import stored_articles, table_path
+from warta.sources.store import ArticleStore
+from warta.sources.tables import table_path
 from warta.streaming import counts
 from warta.streaming.ingest import StreamIngest
 from warta.streaming.pages import read_page_stream
@@ -14,7 +15,8 @@ from warta.streaming.pages import read_page_stream
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unseen articles appended from the page stream, one per article key."""
     root = work_dir(spark, "stream-ingest")
-    ingest = StreamIngest(spark, stored_articles(spark, tables_dir), f"{root}/store")
+    store = ArticleStore(spark, f"{root}/store", base=table_path(tables_dir, "stored_articles"))
+    ingest = StreamIngest(store, f"{root}/quarantine")
     pages = read_page_stream(spark, table_path(tables_dir, "article_pages"))
     ingest.start(pages, f"{root}/checkpoint").awaitTermination()
     return ingest.appended()

@@ -135,7 +135,7 @@ class CrawlRun:
 
 def store_rows(records: DataFrame) -> DataFrame:
     """New records in the store's layout: the parsed time, else the raw date text."""
-    date_time = F.coalesce(dates.format_key_time(F.col("published_at")), F.col("date_raw"))
+    date_time = dates.stored_date_time(F.col("published_at"), F.col("date_raw"))
     return records.select("url", "title", "reporter", "editor", date_time.alias("date_time"),
                           "content")
 

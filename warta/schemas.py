@@ -25,6 +25,18 @@ FETCHED_PAGES = T.StructType([
     T.StructField("html", T.StringType()),
 ])
 
+# Articles that page streams added to the store, with the fetch that each came from.
+STREAMED_ARTICLES = T.StructType([
+    *STORED_ARTICLES,
+    T.StructField("page_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("date_raw", T.StringType()),
+    T.StructField("published_at", T.TimestampNTZType()),
+    T.StructField("title_key", T.StringType()),
+    T.StructField("date_key", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 # Raw articles as the crawler exports them to CSV, plus the record id and URL.
 ARTICLES_CSV = T.StructType([
     T.StructField("article_id", T.LongType()),

@@ -20,17 +20,14 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """All written batches (optionally only those before ``before``), or None.
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """All written batches, or None.
 
     A batch without rows leaves a folder without partitions.
     """
     if not any(name.startswith("batch_id=") for name in fs.list_dirs(spark, path)):
         return None
-    df = spark.read.parquet(path)
-    if before is not None:
-        df = df.where(F.col("batch_id") < before)
-    return df
+    return spark.read.parquet(path)
 
 
 def latest_per_group(updates: DataFrame, keys: list[str]) -> DataFrame:

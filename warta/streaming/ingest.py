@@ -1,55 +1,43 @@
 """Streaming ingest: append each unseen article as its page arrives.
 
 Every micro-batch (``foreachBatch``) extracts records from its pages and
-keeps those whose article key is neither in the base store nor already held
-by an earlier batch with an earlier ``(fetched_at, page_id)``.  Kept records
-go to the batch's own partition of an append log, written idempotently.
-The store as readers see it is the base plus, per key, the earliest logged
-record, so the result is the same for any split of the stream into batches,
-for restarts, and for replayed batches.
-
-Lookups against the (large) base keys and the log are semi joins with the
-batch's keys, whose number the trigger limit bounds.
+keeps those whose article key is neither among the store's settled rows nor
+logged by an earlier batch with an earlier ``(fetched_at, page_id)``.  Kept
+records go to the batch's own partition of the store's stream log, written
+idempotently.  Readers of the store see the earliest logged record per key,
+so the result is the same for any split of the stream into batches, for
+restarts, and for replayed batches.
+
+Lookups read only the key columns of the store and of the log, and semi-join
+them with the batch's keys, whose number the trigger limit bounds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from warta.functions import dates
 from warta.operators import extract
 from warta.operators.crawl import with_record_key
 from warta.operators.html import DEFAULT_PROFILE, SiteProfile
-from warta.operators.store_quality import KEY_COLUMNS, store_keys
-from warta.streaming.batches import read_batches, write_batch
+from warta.operators.store_quality import KEY_COLUMNS, store_keys_among
+from warta.sources.store import ArticleStore
+from warta.streaming.batches import write_batch
 
 RECORD_COLUMNS = ["page_id", "url", "title", "reporter", "editor", "date_raw", "published_at",
                   "content"]
 
 
-def keys_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Those of ``rows`` whose key occurs in ``keys``."""
-    return rows.join(keys, KEY_COLUMNS, "left_semi")
-
-
 class StreamIngest:
-    """A page stream feeding an article store rooted at ``root``."""
+    """A page stream feeding ``store``; failed fetches go to ``quarantine_path``."""
 
-    def __init__(self, spark: SparkSession, base_store: DataFrame, root: str,
+    def __init__(self, store: ArticleStore, quarantine_path: str,
                  profile: SiteProfile = DEFAULT_PROFILE):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        self.store = store
+        self.quarantine_path = quarantine_path
         self.profile = profile
-        self.base_keys = store_keys(base_store).checkpoint()
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/log"
-
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.root}/quarantine"
 
     def process_batch(self, pages: DataFrame, batch_id: int) -> None:
         failed = extract.quarantine_failed_pages(pages, pages.limit(0)).drop("kind")
@@ -59,19 +47,22 @@ class StreamIngest:
                                            keep=("page_id", "url", "fetched_at"))
         keyed = with_record_key(records).checkpoint()
         batch_keys = keyed.select(*KEY_COLUMNS).distinct()
-        in_base = keys_among(self.base_keys, batch_keys)
-        fresh = keyed.join(in_base, KEY_COLUMNS, "left_anti")
+        fresh = keyed.join(store_keys_among(self.store.settled(), batch_keys), KEY_COLUMNS,
+                           "left_anti")
         order = F.struct("fetched_at", "page_id")
         best = (fresh.groupBy(*KEY_COLUMNS)
                 .agg(F.min(F.struct("fetched_at", "page_id", *RECORD_COLUMNS[1:])).alias("r"))
                 .select(*KEY_COLUMNS, "r.*"))
-        earlier = read_batches(self.spark, self.log_path, before=batch_id)
-        if earlier is not None:
-            held = (keys_among(earlier, batch_keys).groupBy(*KEY_COLUMNS)
-                    .agg(F.min(order).alias("held")))
-            best = (best.join(held, KEY_COLUMNS, "left")
-                    .where(F.col("held").isNull() | (order < F.col("held"))).drop("held"))
-        write_batch(best, self.log_path, batch_id)
+        held = (self.store.stream_log().where(F.col("batch_id") < batch_id)
+                .join(batch_keys, KEY_COLUMNS, "left_semi")
+                .groupBy(*KEY_COLUMNS).agg(F.min(order).alias("held")))
+        best = (best.join(held, KEY_COLUMNS, "left")
+                .where(F.col("held").isNull() | (order < F.col("held"))).drop("held"))
+        write_batch(best.select(
+            (F.lit(self.store.max_article_id() + 1) + F.monotonically_increasing_id())
+            .alias("article_id"), "*",
+            dates.stored_date_time(F.col("published_at"), F.col("date_raw")).alias("date_time"),
+            F.localtimestamp().alias("saved_at")), self.store.stream_path, batch_id)
 
     def start(self, pages_stream: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
@@ -85,19 +76,4 @@ class StreamIngest:
 
     def appended(self) -> DataFrame:
         """The records the stream has added to the store, one per article key."""
-        log = read_batches(self.spark, self.log_path)
-        if log is None:
-            return self.spark.createDataFrame([], extract_schema())
-        first = log.groupBy(*KEY_COLUMNS).agg(
-            F.min(F.struct("fetched_at", "page_id", *RECORD_COLUMNS[1:])).alias("r"))
-        return first.select(*[F.col(f"r.{c}").alias(c) for c in RECORD_COLUMNS])
-
-
-def extract_schema():
-    from pyspark.sql import types as T
-    return T.StructType([
-        T.StructField("page_id", T.LongType()), T.StructField("url", T.StringType()),
-        T.StructField("title", T.StringType()), T.StructField("reporter", T.StringType()),
-        T.StructField("editor", T.StringType()), T.StructField("date_raw", T.StringType()),
-        T.StructField("published_at", T.TimestampNTZType()),
-        T.StructField("content", T.StringType())])
+        return self.store.streamed().select(*RECORD_COLUMNS)
