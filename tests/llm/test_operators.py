@@ -140,17 +140,40 @@ def test_personal_data_and_identifiers_known_by_context(spark):
     assert clean[6] == "mail [EMAIL] or [PHONE]" and clean[5] == 'set the token = "[SECRET]" now'
 
 
-@pytest.mark.parametrize("shard_bytes", [1000, 1 << 19])
-def test_repeated_strings_match_a_plain_version(docs, monkeypatch, shard_bytes):
-    monkeypatch.setattr(repeats, "SHARD_BYTES", shard_bytes)
+def assert_only_repeats_are_gone(rows):
     data = [(t or "").encode() for t in TEXTS]
     seen = collections.Counter(d[i:i + 200] for d in data for i in range(len(d) - 199))
-    for r in repeats.remove_repeats(docs.coalesce(1)).collect():
+    assert sorted(r.doc_id for r in rows) == list(range(len(TEXTS)))
+    for r in rows:
         own = data[r.doc_id]
         gone = {i + k for i in range(len(own) - 199) if seen[own[i:i + 200]] > 1 for k in range(200)}
         assert bytes(r.kept) == bytes(b for i, b in enumerate(own) if i not in gone)
 
 
+@pytest.mark.parametrize("shard_bytes", [1000, 1 << 19])
+def test_repeated_strings_match_a_plain_version(docs, monkeypatch, shard_bytes):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", shard_bytes)
+    assert_only_repeats_are_gone(repeats.remove_repeats(docs.coalesce(1)).collect())
+
+
+def test_repeated_strings_are_found_when_later_scans_are_split_otherwise(spark, docs, monkeypatch):
+    folder, splits = work_dir(spark, "texts"), "spark.sql.files.minPartitionNum"
+    docs.repartition(len(TEXTS)).write.parquet(folder)
+    keep = repeats.checkpointed
+
+    def then_split_otherwise(df):
+        kept = keep(df)
+        spark.conf.set(splits, 1)
+        return kept
+
+    monkeypatch.setattr(repeats, "checkpointed", then_split_otherwise)
+    spark.conf.set(splits, len(TEXTS))
+    try:
+        assert_only_repeats_are_gone(repeats.remove_repeats(spark.read.parquet(folder)).collect())
+    finally:
+        spark.conf.unset(splits)
+
+
 def test_classifiers_learn_and_ignore_group_names(spark):
     rng = random.Random(5)
     rows = []

@@ -254,8 +254,11 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     input.  A null text is empty; equal rows repeat each other.
     """
     ship_package(df.sparkSession)
-    texts = df.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
-                      F.coalesce(F.col(text), F.lit("")).alias("text"))
+    # Row numbers follow the splits of a scan, which can change from job to job, so
+    # the texts are kept with their numbers.
+    texts = checkpointed(df.select(
+        F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
+        F.coalesce(F.col(text), F.lit("")).alias("text")))
     every = _with_segments(texts)
     shared = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     found = checkpointed(every.join(shared, "anchor"))
