@@ -140,6 +140,16 @@ def test_personal_data_and_identifiers_known_by_context(spark):
     assert clean[6] == "mail [EMAIL] or [PHONE]" and clean[5] == 'set the token = "[SECRET]" now'
 
 
+@pytest.mark.parametrize("before", [
+    "api_key=", 'use password:"', '{"auth": "', "on 2024-01-05 token ", "secret "])
+def test_identifiers_are_known_by_one_word_or_a_joined_name(spark, before):
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(5)]  # made up for the test
+    texts = [before + k for k in keys] + [before + "new-key-77", "plain-word-5 stays"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in pii.redact(df).collect()}
+    assert [clean[i] for i in range(7)] == [before + "[SECRET]"] * 6 + ["plain-word-5 stays"]
+
+
 def assert_only_repeats_are_gone(rows):
     data = [(t or "").encode() for t in TEXTS]
     seen = collections.Counter(d[i:i + 200] for d in data for i in range(len(d) - 199))

@@ -3,8 +3,8 @@
 E-mail and IP addresses, card and phone numbers have patterns of their own.
 Other identifiers, such as access tokens, have no fixed form but stand in
 typical surroundings.  These are learnt by bootstrapping: tokens that are
-certainly identifiers are the seeds; the words before them become lexical
-patterns; a pattern is trusted when most of the different tokens it introduces
+certainly identifiers are the seeds; the words or names before them become
+lexical patterns; a pattern is trusted when most of the different tokens it introduces
 are known; and a trusted pattern makes its other tokens known, which supports
 further patterns in the next round.
 
@@ -35,8 +35,15 @@ BASE_KINDS = KINDS[:4]
 
 #: Seeds: digests and keys written in hexadecimal, with letters and digits.
 SEED = r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]{32,}$"
-#: The two words before a token, with what stands directly before it, are its pattern.
-CONTEXT = r"(\S{1,30}\s+\S{1,30}\s+\S{0,3})$"
+#: A token's patterns, each with what stands directly before the token: the two words
+#: before it, the one word before it, and a name joined to it by = or :.
+CONTEXTS = (
+    r"(\S{1,30}\s+\S{1,30}\s+\S{0,3})$",
+    r"((?=\S*\p{L})\S{1,30}\s+\S{0,3})$",
+    r"([\p{L}_][\p{L}\p{N}_.-]{0,29}[\"']?[=:][^\p{L}\p{N}\s]{0,3})$",
+)
+#: Characters before a token that its patterns can reach.
+REACH = 70
 MIN_INSTANCES, MIN_KNOWN_SHARE, ROUNDS = 3, 0.5, 3
 
 
@@ -67,14 +74,20 @@ def _matches(df: DataFrame) -> DataFrame:
         found = F.transform(_pieces(text, kind), lambda piece, i: F.struct(
             F.lit(n).alias("n"), i.alias("i"), F.length(piece["gap"]).alias("gap"),
             piece["hit"].alias("hit"),
-            (F.right(piece["gap"], F.lit(70)) if kind == "secret" else F.lit("")).alias("before")))
+            (F.right(piece["gap"], F.lit(REACH)) if kind == "secret" else F.lit("")).alias("tail")))
         return F.when(text.rlike(PATTERNS[kind]), found)
 
     found = df.select("row", "key", F.explode_outer(F.flatten(F.array_compact(F.array(
         *(of(n, kind) for n, kind in enumerate(KINDS)))))).alias("m")).select("row", "key", "m.*")
-    upto = F.sum(F.col("gap") + F.coalesce(F.length("hit"), F.lit(0))).over(
-        Window.partitionBy("row", "n").orderBy("i"))
-    return found.withColumn("end", upto).select(
+    own = Window.partitionBy("row", "n").orderBy("i")
+    upto = F.sum(F.col("gap") + F.coalesce(F.length("hit"), F.lit(0))).over(own)
+    # What stands before a token includes earlier tokens.  Each takes nine characters
+    # or more with its border, so eight of them fill the reach.
+    piece = F.right(F.concat("tail", F.coalesce("hit", F.lit(""))), F.lit(REACH))
+    earlier = F.array_join(F.collect_list(F.when(F.col("n") == KINDS.index("secret"), piece)).over(
+        own.rowsBetween(-8, -1)), "")
+    before = F.right(F.concat(earlier, "tail"), F.lit(REACH))
+    return found.withColumns({"end": upto, "before": before}).select(
         "row", "key", "n", "hit", "before", (F.col("end") - F.length("hit")).alias("start"), "end")
 
 
@@ -110,11 +123,13 @@ def find_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
                      F.col(text).alias("text"))
     found = checkpointed(_matches(rows))
     secret = KINDS.index("secret")
-    pattern = F.lower(F.regexp_extract("before", CONTEXT, 1))
-    found = found.withColumn("pattern", F.when((F.col("n") == secret) & (pattern != ""), pattern))
-    trusted = trusted_patterns(found.where("pattern is not null and hit is not null").select(
+    patterns = F.array(*(F.lower(F.regexp_extract("before", c, 1)) for c in CONTEXTS))
+    tokens = found.where((F.col("n") == secret) & F.col("hit").isNotNull()).select(
+        "row", "n", "start", "hit", F.explode(patterns).alias("pattern")).where("pattern != ''")
+    trusted = trusted_patterns(tokens.select(
         "pattern", F.col("hit").alias("token"), F.col("hit").rlike(SEED).alias("known")))
-    found = found.join(trusted.withColumn("trusted", F.lit(True)), "pattern", "left")
+    introduced = tokens.join(trusted, "pattern", "left_semi").select("row", "n", "start").distinct()
+    found = found.join(introduced.withColumn("trusted", F.lit(True)), ["row", "n", "start"], "left")
 
     counts = F.lit(False)
     for n, kind in enumerate(KINDS):
