@@ -150,6 +150,13 @@ def test_identifiers_are_known_by_one_word_or_a_joined_name(spark, before):
     assert [clean[i] for i in range(7)] == [before + "[SECRET]"] * 6 + ["plain-word-5 stays"]
 
 
+def test_patterns_are_learnt_to_the_end_of_a_chain(spark):
+    # Pattern i introduces tokens 2i to 2i + 3, and only the first two tokens are known.
+    rows = [(i, str(2 * i + k), i == 0 and k < 2) for i in range(6) for k in range(4)]
+    tokens = spark.createDataFrame(rows, "pattern int, token string, known boolean")
+    assert sorted(r.pattern for r in pii.trusted_patterns(tokens).collect()) == list(range(6))
+
+
 def assert_only_repeats_are_gone(rows):
     data = [(t or "").encode() for t in TEXTS]
     seen = collections.Counter(d[i:i + 200] for d in data for i in range(len(d) - 199))

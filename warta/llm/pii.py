@@ -44,7 +44,7 @@ CONTEXTS = (
 )
 #: Characters before a token that its patterns can reach.
 REACH = 70
-MIN_INSTANCES, MIN_KNOWN_SHARE, ROUNDS = 3, 0.5, 3
+MIN_INSTANCES, MIN_KNOWN_SHARE = 3, 0.5
 
 
 def valid(kind: str, hit: Column) -> Column:
@@ -95,20 +95,24 @@ def trusted_patterns(tokens: DataFrame) -> DataFrame:
     """The patterns of (pattern, token, known) that introduce identifiers.
 
     Every round counts, for each pattern, its different tokens and how many are
-    known; then every token of a trusted pattern becomes known.
+    known; then every token of a trusted pattern becomes known.  Known tokens only
+    grow, so the patterns have settled when a round trusts no further one.
     """
     edges = checkpointed(tokens.groupBy("pattern", "token").agg(F.max("known").alias("known")))
-    for _ in range(ROUNDS):
+    n_trusted = 0
+    while True:
         trusted = (edges.groupBy("pattern")
                    .agg(F.count("*").alias("n"), F.avg(F.col("known").cast("int")).alias("share"))
                    .where((F.col("n") >= MIN_INSTANCES) & (F.col("share") >= MIN_KNOWN_SHARE))
-                   .select("pattern", F.lit(True).alias("trusted")))
+                   .select("pattern"))
         trusted = checkpointed(trusted)
+        n_before, n_trusted = n_trusted, trusted.count()
+        if n_trusted == n_before:
+            return trusted
         found = (edges.join(trusted, "pattern").groupBy("token")
                  .agg(F.lit(True).alias("found")))
         edges = checkpointed(edges.join(found, "token", "left").select(
             "pattern", "token", (F.col("known") | F.col("found").isNotNull()).alias("known")))
-    return trusted.select("pattern")
 
 
 def find_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
