@@ -68,6 +68,15 @@ def test_warc_archives_read_back_and_equal_input_gives_equal_files(spark):
     assert warc.write(pages.limit(0), work_dir(spark, "warc-test")).count() == 0
 
 
+def test_warc_archives_hold_pages_without_a_key(spark):
+    pages = spark.createDataFrame([(None, "u", "a"), (None, "v", "b"), (None, "w", "b"), (5, "x", "a")],
+                                  "key long, url string, payload string")
+    folder = work_dir(spark, "warc-test")
+    warc.write(pages, folder, n_shards=2)
+    assert {r.url: (r.key, r.refers_to, r.payload) for r in warc.read(spark, folder).collect()} == {
+        "u": (None, 5, None), "v": (None, None, b"b"), "w": (None, None, b"b"), "x": (5, None, b"a")}
+
+
 def test_sharding_keeps_every_row_once_in_exact_shards(spark, docs):
     rows = sharding.shuffle_into_shards(docs.select("doc_id", "row"), 4).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(TEXTS)))

@@ -55,23 +55,26 @@ def _digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _record_id(key: int) -> str:
-    return f"<urn:page:{key}>"
+def _record_id(key: int | None, place: str = "") -> str:
+    """A page without a key is named by its place in the archive."""
+    return f"<urn:page:{f'at-{place}' if key is None else key}>"
 
 
 def _key(record_id: str | None) -> int | None:
-    return int(record_id.removeprefix("<urn:page:").rstrip(">")) if record_id else None
+    name = (record_id or "").removeprefix("<urn:page:").rstrip(">")
+    return int(name) if name and not name.startswith("at-") else None
 
 
-def format_record(key: int, url: str | None, payload: bytes | None, payload_bytes: int,
-                  payload_digest: str, refers_to: int | None, date: str) -> bytes:
+def format_record(key: int | None, url: str | None, payload: bytes | None, payload_bytes: int,
+                  payload_digest: str, refers_to: int | None, date: str,
+                  place: str = "") -> bytes:
     """One record as a gzip member; with ``refers_to`` a revisit, which needs no payload."""
     http = ("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {payload_bytes}\r\n\r\n").encode()
     block = http if refers_to is not None else http + payload
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": _record_id(key),
+        "WARC-Record-ID": _record_id(key, place),
         "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", url or ""),
         "WARC-Payload-Digest": f"sha1:{payload_digest}",
@@ -123,7 +126,8 @@ def revisits(pages: DataFrame) -> DataFrame:
     """
     holders = (pages.groupBy("digest").agg(F.max("key").alias("refers_to"), F.count("*").alias("n"))
                .where("n > 1").select("digest", "refers_to"))
-    return (pages.select("key", "digest").join(holders, "digest").where("key != refers_to")
+    return (pages.select("key", "digest").join(holders, "digest")
+            .where("refers_to is not null and not key <=> refers_to")
             .select("key", "digest", "refers_to").distinct())
 
 
@@ -137,14 +141,16 @@ def shard_borders(pages: DataFrame, n_shards: int) -> tuple[DataFrame, int, int]
     width = (high - low) // KEY_RANGES + 1
     sizes = (pages.groupBy(_range(low, width).alias("range"))
              .agg(F.sum(F.octet_length("payload") + F.lit(500)).alias("size")))
-    # These windows are over KEY_RANGES rows at most.
+    # These windows are over 2 * KEY_RANGES rows at most.
     middle = F.sum("size").over(Window.orderBy("range")) - F.col("size") / 2
     share = middle / F.sum("size").over(Window.partitionBy())
     return sizes.select("range", F.floor(share * n_shards).cast("int").alias("shard")), low, width
 
 
 def _range(low: int, width: int):
-    return F.floor((F.col("key") - F.lit(low)) / F.lit(width))
+    # Pages without a key have ranges of their own, below the others.
+    return F.coalesce(F.floor((F.col("key") - F.lit(low)) / F.lit(width)),
+                      (-1 - F.pmod(F.hash("digest"), F.lit(KEY_RANGES))).cast("long"))
 
 
 def write(pages: DataFrame, folder: str, file_bytes: int = 1 << 30, n_shards: int | None = None,
@@ -153,7 +159,7 @@ def write(pages: DataFrame, folder: str, file_bytes: int = 1 << 30, n_shards: in
 
     ``folder`` must be new, and every executor must reach it.  ``n_shards`` is by
     default the session's number of shuffle partitions.  A null payload or url
-    is empty.  Keys must not be null; rows that repeat a key are all written.
+    is empty.  Rows without a key and rows that repeat one are all written.
     No rows give an empty manifest.  Other columns of ``pages`` are ignored.
     """
     spark = pages.sparkSession
@@ -161,9 +167,9 @@ def write(pages: DataFrame, folder: str, file_bytes: int = 1 << 30, n_shards: in
     n_shards = n_shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pages = pages.select("key", "url", F.coalesce(F.col("payload").cast("binary"),
                                                   F.lit(b"")).alias("payload"))
-    borders, low, width = shard_borders(pages, n_shards)
     pages = pages.withColumns({"digest": F.sha1("payload"),
                                "payload_bytes": F.octet_length("payload").cast("long")})
+    borders, low, width = shard_borders(pages, n_shards)
     # References travel as rows of their own, each just before its page, so the
     # payloads are shuffled once only.
     records = (pages.unionByName(revisits(pages), allowMissingColumns=True)
@@ -202,7 +208,8 @@ def write(pages: DataFrame, folder: str, file_bytes: int = 1 << 30, n_shards: in
                     done.append({"shard": shard, "file": name, "temporary": temporary})
                 digest = base64.b32encode(bytes.fromhex(row["digest"])).decode()
                 member = format_record(row["key"], row["url"], row["payload"],
-                                       row["payload_bytes"], digest, refers_to, date)
+                                       row["payload_bytes"], digest, refers_to, date,
+                                       f"{shard}-{number}-{n}")
                 out.write(member)
                 size, n = size + len(member), n + 1
         close()
