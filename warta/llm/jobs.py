@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warta.llm import (bpe, decontaminate, near_dedup, pii, quality_model, quality_rules, repeats,
-                       sharding, toxicity, warc)
-from warta.llm.common import read
+                       sharding, token_files, toxicity, vector_codes, warc)
+from warta.llm.common import checkpointed, read
 from warta.session import work_dir
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+#: Closes every text in token files.
+END_ID = 2
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -117,3 +120,23 @@ def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - kept).alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace every embedding by eight small codes and measure what that loses."""
+    coded, entries = vector_codes.compress(read(spark, tables_dir, "embeddings"))
+    coded = checkpointed(coded.select("vec_id", "label", "code", "error"))
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.sha2(F.lit(vector_codes.listed(entries)), 256).alias("codebooks_sha256"))
+
+
+def store_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents to compressed files, read those back and digest them."""
+    folder = work_dir(spark, "tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    token_files.write(read(spark, tables_dir, "documents"), folder, tokenizer, END_ID)
+    return token_files.read(spark, folder).select(
+        F.col("key").alias("doc_id"), "start", F.col("n_ids").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
