@@ -17,8 +17,10 @@ and ``read`` decodes all blocks of a batch at the same time.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from warta.llm.common import utf8_chunks
 from warta.llm.huffman import Code, code_lengths
 from warta.session import work_dir
 from warta.shipping import ship_package
@@ -35,25 +37,36 @@ from warta.shipping import ship_package
 BLOCK_IDS = 256
 #: Ids that are packed or unpacked at once.
 BATCH_IDS = 1 << 20
+#: Bytes of text that are encoded at once; a longer text is on its own.
+TEXT_BYTES = 8 << 20
 #: Different pieces of text that a worker remembers.
-MAX_PIECES = 500_000
+MAX_PIECES = 1_000_000
 #: Code length limit; larger vocabularies get one bit more than they need.
 LEAST_LIMIT = 16
 
 _ASCII_OTHER = r"[!-&(-@\[-`{-~]"
+LATIN_LETTERS = [chr(c) for c in range(0x100) if chr(c).isalpha() and c not in (0xAA, 0xBA, 0xB5)]
+_LATIN_WORD = re.compile(f"[{''.join(LATIN_LETTERS)}]+")
 
 
 @lru_cache(maxsize=2)
 class PieceEncoder:
     """Encodes texts by their different pieces, each of which is encoded once.
 
-    For tokenizers that drop white space and never join ASCII letters with other
-    ASCII characters, except after an apostrophe.  Texts are cut at those places.
+    For byte-level tokenizers that drop white space, take a run of letters as one unit
+    and never join ASCII letters with other ASCII characters, except after an
+    apostrophe.  Texts are cut at those places.
     """
 
     def __init__(self, model: str, end_id: int):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        normalizer = self.tokenizer.normalizer
+        self.lowers = bool(normalizer) and normalizer.normalize_str("AZ") == "az"
+        # How the vocabulary writes each letter, as the tokenizer's own steps give it.
+        to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.written = {ord(c): to_bytes.pre_tokenize_str(
+            normalizer.normalize_str(c) if normalizer else c)[0][0] for c in LATIN_LETTERS}
         self.end_id = end_id
         self._forget()
 
@@ -63,19 +76,21 @@ class PieceEncoder:
         self.ids, self.first = np.array([self.end_id], np.uint32), np.array([0, 1])
 
     def _learn(self, pieces: list[str]) -> None:
-        begins = np.cumsum([0] + [len(p) + 1 for p in pieces])
-        found = self.tokenizer.encode(" ".join(pieces), add_special_tokens=False)
-        piece = np.searchsorted(begins, [a for a, _ in found.offsets], "right") - 1
-        n_ids = np.bincount(piece, minlength=len(pieces))
-        self.places.update(zip(pieces, range(len(self.first) - 1, len(self.first) + len(pieces))))
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(n_ids)])
-        self.ids = np.concatenate([self.ids, np.array(found.ids, np.uint32)])
+        names = [p for p in pieces if _LATIN_WORD.fullmatch(p)]
+        others = [p for p in pieces if not _LATIN_WORD.fullmatch(p)]
+        # A word is one unit of the model, which can take it without cutting again.
+        model, units = self.tokenizer.model, " ".join(names).translate(self.written).split(" ")
+        found = [[t.id for t in model.tokenize(u)] for u in units[:len(names)]]
+        found += [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        self.places.update(zip(names + others, range(len(self.first) - 1, len(self.first) + len(found))))
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum([*map(len, found)])])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain(*found), np.uint32)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and where each text begins."""
         for pattern in (f"([A-Za-z])({_ASCII_OTHER})", f"({_ASCII_OTHER})([A-Za-z])"):
             texts = pc.replace_substring_regex(texts, pattern, r"\1 \2")
-        pieces = pc.ascii_split_whitespace(texts)
+        pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts) if self.lowers else texts)
         listed = pieces.flatten().dictionary_encode()
         names = listed.dictionary.to_pylist()
         if len(self.places) > MAX_PIECES:
@@ -87,8 +102,9 @@ class PieceEncoder:
         places = np.insert(places[listed.indices.to_numpy()], ends, 0)
         sizes = np.diff(self.first)[places]
         upto = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(self.first[places] - upto[:-1], sizes) + np.arange(upto[-1])]
-        return ids, upto[np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])]
+        at = np.repeat((self.first[places] - upto[:-1]).astype(np.int32), sizes)
+        at += np.arange(upto[-1], dtype=np.int32)
+        return self.ids[at], upto[np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])]
 
 
 def _binary(data: bytes | np.ndarray, begins: np.ndarray) -> pa.Array:
@@ -105,10 +121,11 @@ def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def _slices(batches: Iterator[pa.RecordBatch], count: str) -> Iterator[pa.RecordBatch]:
-    """The batches cut into slices whose ``count`` sums to about ``BATCH_IDS``."""
+def _slices(batches: Iterator[pa.RecordBatch], size: str, limit: int | None = None
+            ) -> Iterator[pa.RecordBatch]:
+    """The batches cut into slices whose ``size`` sums to about ``limit``, or ``BATCH_IDS``."""
     for batch in batches:
-        share = np.cumsum(batch.column(count).to_numpy()) // BATCH_IDS
+        share = np.cumsum(batch.column(size).to_numpy()) // (limit or BATCH_IDS)
         cuts = [0, *(np.flatnonzero(np.diff(share)) + 1), batch.num_rows]
         for first, last in zip(cuts, cuts[1:]):
             if last > first:
@@ -116,10 +133,10 @@ def _slices(batches: Iterator[pa.RecordBatch], count: str) -> Iterator[pa.Record
 
 
 def encode(df: DataFrame, tokenizer_file: str, end_id: int, key: str = "doc_id",
-           text: str = "text") -> DataFrame:
+           text: str = "text", id_type: str = "<u4") -> DataFrame:
     """(key, n_ids, ids) for every row: the ids of its whole text and ``end_id``.
 
-    ``ids`` are little-endian unsigned 32-bit integers.  A null text is empty.
+    ``ids`` are packed integers of ``id_type``.  A null text is empty.
     """
     ship_package(df.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -127,25 +144,26 @@ def encode(df: DataFrame, tokenizer_file: str, end_id: int, key: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model, end_id)
-        for batch in batches:
-            texts = batch.column("text").fill_null("")
-            for first, _, offsets in utf8_chunks(texts):
-                ids, begins = encoder.encode(texts.slice(first, len(offsets) - 1))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("key").slice(first, len(begins) - 1), pa.array(np.diff(begins)),
-                     _binary(ids, begins * 4)], ["key", "n_ids", "ids"])
-
-    return df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(
+        for batch in _slices(batches, "size", TEXT_BYTES):
+            ids, begins = encoder.encode(batch.column("text"))
+            ids = ids.astype(id_type)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key"), pa.array(np.diff(begins)), _binary(ids, begins * ids.itemsize)],
+                ["key", "n_ids", "ids"])
+
+    return df.select(
+        F.col(key).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"),
+        F.coalesce(F.octet_length(text), F.lit(0)).alias("size")).mapInArrow(
         run, "key long, n_ids long, ids binary")
 
 
-def count_ids(encoded: DataFrame) -> np.ndarray:
+def count_ids(encoded: DataFrame, id_type: str = "<u4") -> np.ndarray:
     """How often each id occurs; the driver gets one row for each different id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in _slices(batches, "n_ids"):
-            counts = np.bincount(_joined(batch.column("ids"))[0].view(np.uint32))
+            counts = np.bincount(_joined(batch.column("ids"))[0].view(id_type))
             total = np.pad(total, (0, max(0, len(counts) - len(total))))
             total[:len(counts)] += counts
         ids = np.flatnonzero(total)
@@ -186,12 +204,14 @@ def write(df: DataFrame, folder: str, tokenizer_file: str, end_id: int, key: str
     spark = df.sparkSession
     n_shards = n_shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids_path = work_dir(spark, "token-ids")
-    (encode(df, tokenizer_file, end_id, key, text)
+    highest = max(end_id, Tokenizer.from_file(tokenizer_file).get_vocab_size() - 1)
+    id_type = "<u2" if highest < 1 << 16 else "<u4"
+    (encode(df, tokenizer_file, end_id, key, text, id_type)
      .withColumn("row", F.monotonically_increasing_id())
      .write.option("compression", "zstd").parquet(ids_path))
     encoded = _sharded(spark.read.parquet(ids_path), n_shards)
 
-    counts = count_ids(encoded)
+    counts = count_ids(encoded, id_type)
     lengths = code_lengths(counts, max(LEAST_LIMIT, int(np.count_nonzero(counts)).bit_length() + 1))
     code = Code(lengths)
     spark.createDataFrame([(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)],
@@ -200,8 +220,8 @@ def write(df: DataFrame, folder: str, tokenizer_file: str, end_id: int, key: str
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches, "n_ids"):
             data, offsets = _joined(batch.column("ids"))
-            first = offsets // 4
-            bits, begins, bit = code.pack(data.view(np.uint32), first)
+            first = offsets // np.dtype(id_type).itemsize
+            bits, begins, bit = code.pack(data.view(id_type), first)
             blocks = -(-np.diff(first) // BLOCK_IDS)
             upto = np.concatenate([[0], np.cumsum(blocks)])
             block = np.arange(upto[-1]) - np.repeat(upto[:-1], blocks)
