@@ -46,9 +46,8 @@ def plain(rows: list[str | None]) -> dict[str, tuple]:
     return {w: (form.get(w), root(w), n[w], len(near[w]), n.get(form.get(w))) for w in n}
 
 
-@pytest.mark.parametrize("part_words,sweep_words", [(1 << 15, 1 << 10), (5, 7)])
-def test_variants_match_a_plain_version(spark, monkeypatch, part_words, sweep_words):
-    monkeypatch.setattr(spelling, "SWEEP_WORDS", sweep_words)
+@pytest.mark.parametrize("part_words", [1 << 15, 5])
+def test_variants_match_a_plain_version(spark, small_batches, part_words):
     rows = texts()
     df = spark.createDataFrame([(t, "x") for t in rows], "text string, word string")
     found = spelling.group_variants(df, part_words=part_words).collect()

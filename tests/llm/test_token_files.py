@@ -4,7 +4,6 @@ import os
 import random
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -29,9 +28,7 @@ def plain_ids(text: str | None) -> list[int]:
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [END]
 
 
-@pytest.mark.parametrize("batch_ids", [100, 1 << 20])
-def test_files_hold_the_ids_of_the_whole_texts_in_key_order(spark, monkeypatch, batch_ids):
-    monkeypatch.setattr(token_files, "BATCH_IDS", batch_ids)
+def test_files_hold_the_ids_of_the_whole_texts_in_key_order(spark, small_batches):
     rows = [(i, t, "x") for i, t in enumerate(TEXTS)] + [(None, "no key", "x")] * 3
     random.Random(1).shuffle(rows)
     folder = work_dir(spark, "tokens-test")

@@ -43,8 +43,7 @@ def plain(rows: list[tuple]) -> tuple[dict, list]:
 
 
 @pytest.mark.parametrize("n,dims", [(150, 16), (5, 8)])
-def test_codes_match_a_plain_version(spark, monkeypatch, n, dims):
-    monkeypatch.setattr(vector_codes, "BLOCK_ROWS", 16)  # several dictionaries in a batch
+def test_codes_match_a_plain_version(spark, small_batches, n, dims):
     rows = vectors(n, dims)
     coded, entries = vector_codes.compress(spark.createDataFrame(rows, SCHEMA).repartition(3))
     expected, books = plain(rows)
