@@ -45,18 +45,20 @@ def strip_special_chars(c: Column) -> Column:
     return F.regexp_replace(c, SPECIAL_CHARS_PATTERN, "")
 
 
-def tokenize(c: Column) -> Column:
+def tokenize(c: Column, drop_empty: bool = False) -> Column:
     """Lower-case, then split at every single whitespace character.
 
     Matches Spark ML's ``Tokenizer``: leading and inner empty tokens are kept,
     trailing ones are dropped, ``''`` gives ``['']`` and all-whitespace text
-    gives ``[]``.  NULL is treated as ``''`` instead of failing the job.
+    gives ``[]``.  NULL is treated as ``''`` instead of failing the job.  With
+    ``drop_empty`` there are no empty tokens at all.
     """
     text = F.lower(F.coalesce(c, F.lit("")))
     without_tail = F.regexp_replace(text, r"\s+\z", "")
-    return (F.when(text == "", F.array(F.lit("")))
-            .when(without_tail == "", F.array().cast("array<string>"))
-            .otherwise(F.split(without_tail, WHITESPACE_CLASS, -1)))
+    tokens = (F.when(text == "", F.array(F.lit("")))
+              .when(without_tail == "", F.array().cast("array<string>"))
+              .otherwise(F.split(without_tail, WHITESPACE_CLASS, -1)))
+    return F.filter(tokens, lambda t: t != "") if drop_empty else tokens
 
 
 def join_tokens(tokens: Column) -> Column:

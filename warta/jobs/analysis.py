@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from warta.functions import text
-from warta.jobs.oracle_sql import TFIDF_CTES
-from warta.operators import clustering, features, preprocess, reports
-from warta.plans.analyze import run_analysis
+from warta.jobs.oracle_sql import (TFIDF_CTES, date_key_sql, filter_text_sql, filtered_words_sql,
+                                   parse_time_sql, tokenize_sql)
+from warta.operators import clustering, crawl, extract, features, preprocess, reports
+from warta.operators.similar import most_similar
+from warta.operators.store_quality import compact_article_store
+from warta.plans import tuning
+from warta.plans.analyze import documents_from_store, persisted_feature_table, run_analysis
+from warta.plans.labelling import fit_models, label
 from warta.session import work_dir
-from warta.sources.tables import stored_articles
+from warta.sources.tables import article_pages, stored_articles
 
 
 def hashing_tf(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +61,6 @@ SELECT article_id, bucket, weight FROM w"""
 
 def _feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The persisted TF-IDF table of the store; callers unpersist it."""
-    from warta.plans.analyze import documents_from_store, persisted_feature_table
     return persisted_feature_table(documents_from_store(stored_articles(spark, tables_dir)))
 
 
@@ -73,7 +77,8 @@ def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
         model = clustering.fit_kmeans(feats)
     finally:
         feats.unpersist()
-    return _written(spark, clustering.centroid_table(spark, model.clusterCenters()), "centroids")
+    return _written(spark, clustering.centroid_table(
+        spark, model.clusterCenters() if model else []), "centroids")
 
 
 def kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,7 +193,6 @@ def pca_project(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def analyze_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points per article: 2-D coordinates, cluster and sentiment label."""
-    from warta.plans.analyze import documents_from_store
     return run_analysis(spark, documents_from_store(stored_articles(spark, tables_dir)),
                         work_dir(spark, "analysis")).points
 
@@ -197,7 +201,7 @@ def _clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(article_id, cluster, sentiment) of every article under a fitted k-means model."""
     feats = _feature_table(spark, tables_dir)
     try:
-        return _written(spark, clustering.fit_kmeans(feats).transform(feats).select(
+        return _written(spark, clustering.assign(feats, clustering.fit_kmeans(feats)).select(
             "article_id", "cluster", "sentiment"), "clusters")
     finally:
         feats.unpersist()
@@ -213,8 +217,8 @@ def cluster_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = _feature_table(spark, tables_dir)
     try:
         model = clustering.fit_kmeans(feats)
-        assigned = model.transform(feats)
-        row = (clustering.silhouette(assigned), len(model.clusterCenters()),
+        assigned = clustering.assign(feats, model)
+        row = (clustering.silhouette(assigned), len(model.clusterCenters()) if model else 0,
                assigned.select("cluster").distinct().count())
     finally:
         feats.unpersist()
@@ -242,13 +246,15 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     The weights come from the document frequencies of the whole store.
     """
     store = stored_articles(spark, tables_dir)
-    weights = IDF(inputCol="rawFeatures", outputCol="features").fit(
-        features.hashing_tf(features.article_words(store)))
+    counts = features.hashing_tf(features.article_words(store))
+    weights = None if store.isEmpty() else IDF(inputCol="rawFeatures", outputCol="features").fit(counts)
     cleaned = preprocess.preprocess_articles(reports.preview_rows(store, store.columns))
     joined = cleaned.withColumn("filtered_words", text.concat_text(
         F.col("title_filtered"), F.col("content_filtered")))
     words = joined.withColumn("words", text.tokenize(F.col("filtered_words")))
-    return weights.transform(features.hashing_tf(words)).select(
+    counts = features.hashing_tf(words)
+    weighted = weights.transform(counts) if weights else features.weighted(counts)
+    return weighted.select(
         *words.columns, vector_to_array("rawFeatures").alias("raw_features"),
         vector_to_array("features").alias("features"))
 
@@ -257,3 +263,71 @@ def end_to_end_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest, preprocess and analyze in one session: points of the grown store."""
     from warta.plans.end_to_end import run_end_to_end
     return run_end_to_end(spark, tables_dir, work_dir(spark, "end-to-end")).points
+
+
+def related_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five related articles for every article of the store, by similarity of their text.
+
+    The store is compacted first, so copies of an article never suggest each other.
+    """
+    store = compact_article_store(stored_articles(spark, tables_dir))
+    counts = features.hashing_tf(features.article_words(store)).checkpoint()
+    return most_similar(features.weighted(counts), features.NUM_FEATURES).select(
+        F.col("id").alias("article_id"), "rank", "related_id", "similarity")
+
+
+def label_new_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic cluster and sentiment of stored and newly fetched articles.
+
+    The models are fitted to the stored articles and saved; both kinds are then labelled
+    with the saved models.
+    """
+    path = work_dir(spark, "models")
+    store = stored_articles(spark, tables_dir)
+    stored = documents_from_store(store)
+    fit_models(stored, path)
+    records = extract.extract_articles(article_pages(spark, tables_dir)).checkpoint()
+    unseen = crawl.unseen_articles(records, store).select("page_id")
+    new = documents_from_store(records.join(unseen, "page_id", "left_semi")
+                               .withColumnRenamed("page_id", "article_id"))
+    both = [label(documents, path).select(F.lit(source).alias("source"), F.col("article_id").alias("id"),
+                                          F.col("cluster").cast("int").alias("cluster"), "sentiment")
+            for source, documents in (("stored", stored), ("new", new))]
+    return both[0].unionByName(both[1])
+
+
+def tune_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two to eight article clusters, on raw and on length-normalized vectors, with their scores."""
+    return tuning.tune_clustering(documents_from_store(stored_articles(spark, tables_dir)))
+
+
+def trending_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 terms of each week whose share of articles rose most over the week before."""
+    return features.trending_terms(compact_article_store(stored_articles(spark, tables_dir)))
+
+
+TRENDING_TERMS_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY coalesce(title, ''), {date_key_sql('date_time')}
+                               ORDER BY saved_at, article_id) AS rn
+  FROM stored_articles
+), articles AS (
+  SELECT date_trunc('week', {parse_time_sql('date_time')})::DATE AS week, article_id,
+         {filtered_words_sql(filter_text_sql('title'), filter_text_sql('content'))} AS words
+  FROM ranked WHERE rn = 1 AND {parse_time_sql('date_time')} IS NOT NULL
+), totals AS (
+  SELECT week, count(*) AS total FROM articles GROUP BY week
+), terms AS (
+  SELECT DISTINCT week, article_id, unnest({tokenize_sql('words')}) AS term FROM articles
+), counts AS (
+  SELECT week, term, count(*) AS n FROM terms WHERE term <> '' GROUP BY week, term
+), gains AS (
+  SELECT c.week, c.term, c.n, t.total, p.total AS total_before,
+         c.n::HUGEINT * p.total - coalesce(b.n, 0)::HUGEINT * t.total AS gain
+  FROM counts c JOIN totals t USING (week) JOIN totals p ON p.week = c.week - 7
+  LEFT JOIN counts b ON b.week = c.week - 7 AND b.term = c.term
+)
+SELECT week, (row_number() OVER (PARTITION BY week ORDER BY gain DESC, term))::INT AS rank,
+       term, n, n / total AS share, gain::DOUBLE / total / total_before AS rise
+FROM gains WHERE gain > 0
+QUALIFY rank <= 20"""

@@ -248,6 +248,16 @@ SELECT article_id, url, title, reporter, editor, date_time, content, saved_at
 FROM ranked WHERE rn = 1"""
 
 
+def refresh_stored_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store after taking over pages that were edited once their article was saved."""
+    from warta.plans.store_maintenance import refresh_store
+    from warta.session import work_dir
+    from warta.sources.store import ArticleStore
+    from warta.sources.tables import article_pages, table_path
+    store = ArticleStore(spark, work_dir(spark, "refresh"), base=table_path(tables_dir, "stored_articles"))
+    return refresh_store(store, article_pages(spark, tables_dir))
+
+
 def load_store_or_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article store with its declared schema; empty if it does not exist."""
     from warta.sources.store import load_store_or_empty as load

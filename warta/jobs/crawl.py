@@ -226,3 +226,10 @@ SELECT url, count(*)::BIGINT AS n_fetches,
        count(DISTINCT body)::BIGINT AS n_bodies,
        min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
 FROM fetches GROUP BY url HAVING count(*) > 1"""
+
+
+def plan_next_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The articles and index pages that a further run must fetch to complete the crawl."""
+    run = _run(spark, tables_dir)
+    run.materialize_records = True
+    return run.next_fetches

@@ -146,9 +146,12 @@ def distinct_day_links(visited_pages: DataFrame, abs_links: DataFrame) -> DataFr
                     F.col("first.link_pos").alias("link_pos")))
 
 
-def stop_at_empty_day(frontier: DataFrame, day_links: DataFrame) -> DataFrame:
+def stop_at_empty_day(frontier: DataFrame, day_links: DataFrame, skip_empty: bool = False
+                      ) -> DataFrame:
     """Per site, the days newer than its newest day without links.
 
+    With ``skip_empty``, a day without links is left out but doesn't end the crawl.
+
     Link counts are left-joined onto the frontier so that days without pages
     count 0; a running minimum over each site's days (newest first) marks
     everything from the first empty day on.
@@ -156,6 +159,8 @@ def stop_at_empty_day(frontier: DataFrame, day_links: DataFrame) -> DataFrame:
     counts = day_links.groupBy("site", "day").agg(F.count(F.lit(1)).alias("n_links"))
     per_day = (frontier.select("site", "day").join(counts, ["site", "day"], "left")
                .withColumn("n_links", F.coalesce("n_links", F.lit(0)).cast("long")))
+    if skip_empty:
+        return per_day.where(F.col("n_links") > 0)
     running = F.min("n_links").over(
         Window.partitionBy("site").orderBy(F.desc("day"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -163,6 +168,44 @@ def stop_at_empty_day(frontier: DataFrame, day_links: DataFrame) -> DataFrame:
             .select("site", "day", "n_links"))
 
 
+def last_crawled_days(frontier: DataFrame, kept_days: DataFrame) -> DataFrame:
+    """The days a crawl visits: those of ``stop_at_empty_day`` and the empty one that ends it."""
+    days = ["site", "day"]
+    ends = (frontier.select(days).join(kept_days.select(days), days, "left_anti")
+            .groupBy("site").agg(F.max("day").alias("day")))
+    return kept_days.select(days).unionByName(ends)
+
+
+def fetch_attempts(pages: DataFrame) -> DataFrame:
+    """Per URL, its number of fetches and the status of the latest; copies of a row count once."""
+    latest = F.max(F.struct("fetched_at", "page_id", "http_status"))
+    return (pages.groupBy("url", "page_id").agg(latest.alias("last"))
+            .groupBy("url").agg(F.count(F.lit(1)).alias("attempts"), F.max("last").alias("last"))
+            .select("url", "attempts", F.col("last.http_status").alias("last_status")))
+
+
+def plan_next_fetches(missing_links: DataFrame, visited_pages: DataFrame, days: DataFrame,
+                      absolute_links: DataFrame, index_pages: DataFrame, article_pages: DataFrame,
+                      max_attempts: int = 3) -> DataFrame:
+    """The URLs that still have to be fetched, with the attempts made so far.
+
+    These are the articles of ``missing_links`` and, for the crawled ``days``, each first
+    index page and each next page that was never fetched successfully.  After
+    ``max_attempts`` a URL is given up.
+    """
+    firsts = days.select(web.index_url(web.origin_of_site(F.col("site")), F.col("day")).alias("url"))
+    nexts = (visited_pages.join(days, ["site", "day"], "left_semi").select("page_id")
+             .join(absolute_links.where(F.col("kind") == "next"), "page_id").select("url"))
+    fetched = index_pages.where(F.col("http_status") == 200).select("url")
+    wanted = {
+        "index": (firsts.unionByName(nexts).join(fetched, "url", "left_anti"), index_pages),
+        "article": (missing_links.select("url"), article_pages)}
+    plans = [urls.distinct().join(fetch_attempts(pages), "url", "left").select(
+        F.lit(kind).alias("kind"), "url", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"),
+        "last_status") for kind, (urls, pages) in wanted.items()]
+    return plans[0].unionByName(plans[1]).where(F.col("attempts") < max_attempts)
+
+
 def latest_page_per_url(article_pages: DataFrame) -> DataFrame:
     """Per URL, its latest successful fetch with the page unchanged.
 

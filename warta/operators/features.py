@@ -9,12 +9,12 @@ non-zero buckets.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from warta.functions import text
+from warta.functions import dates, text
 from warta.operators import preprocess
 
 NUM_FEATURES = 1000
@@ -91,12 +91,26 @@ def tfidf_rows(tf_rows: DataFrame, idf: DataFrame) -> DataFrame:
             .select("article_id", "bucket", (F.col("count") * F.col("idf")).alias("weight")))
 
 
-def tfidf_features(store: DataFrame, num_features: int = NUM_FEATURES, keep=("article_id",)
-                   ) -> DataFrame:
-    """Article rows with ``rawFeatures`` and unnormalized TF-IDF ``features`` vectors."""
-    vectors = hashing_tf(article_words(store, keep), num_features)
-    model = IDF(inputCol="rawFeatures", outputCol="features").fit(vectors)
-    return model.transform(vectors)
+def weighted(counts: DataFrame) -> DataFrame:
+    """Add TF-IDF ``features`` to term counts; an empty table gets the column only."""
+    if counts.isEmpty():
+        return counts.withColumn("features", F.col("rawFeatures"))
+    return IDF(inputCol="rawFeatures", outputCol="features").fit(counts).transform(counts)
+
+
+def scaled_to_one(features: DataFrame) -> DataFrame:
+    """``features`` with vectors of Euclidean length 1, so long texts weigh no more than
+    short ones; zero vectors stay."""
+    scaled = Normalizer(p=2.0, inputCol="features", outputCol="scaled").transform(features)
+    return scaled.drop("features").withColumnRenamed("scaled", "features")
+
+
+def tfidf_features(store: DataFrame, num_features: int = NUM_FEATURES, keep=("article_id",),
+                   normalized: bool = False) -> DataFrame:
+    """Article rows with ``rawFeatures`` and TF-IDF ``features`` vectors, ``normalized`` to
+    length 1 if wanted."""
+    vectors = weighted(hashing_tf(article_words(store, keep), num_features))
+    return scaled_to_one(vectors) if normalized else vectors
 
 
 def top_terms(store: DataFrame, k: int = 50) -> DataFrame:
@@ -121,6 +135,35 @@ def top_terms(store: DataFrame, k: int = 50) -> DataFrame:
         "term", "doc_freq", "tf")
 
 
+def trending_terms(store: DataFrame, k: int = 20) -> DataFrame:
+    """Per week, the k terms whose share of articles rose most over the week before.
+
+    Weeks begin on Monday; rows without a readable publication time take no part.
+    Shares of one week have the same denominators, so their rises are ranked exactly, as
+    integers.  Only weeks whose preceding week has articles are listed.
+    """
+    day = F.to_date(dates.parse_published_at(F.col("date_time")))
+    week = F.date_sub(F.next_day(day, "Mon"), 7)
+    dated = store.withColumn("week", week).where(F.col("week").isNotNull())
+    # One row for each calendar week.
+    totals = dated.groupBy("week").agg(F.count(F.lit(1)).alias("total"))
+    before = totals.select(F.date_add("week", 7).alias("week"), F.col("total").alias("total_before"))
+    pairs = totals.join(before, "week")
+    counts = (explode_rows(article_words(dated, ("week",)), F.array_distinct("words"), "term", ("week",))
+              .where(F.col("term") != "").groupBy("week", "term").agg(F.count(F.lit(1)).alias("n")))
+    by_term = Window.partitionBy("term").orderBy("week")
+    n_before = F.when(F.lag("week").over(by_term) == F.date_sub("week", 7), F.lag("n").over(by_term))
+    compared = (counts.withColumn("n_before", F.coalesce(n_before, F.lit(0)))
+                .join(F.broadcast(pairs), "week")
+                .withColumn("gain", F.col("n").cast("decimal(19,0)") * F.col("total_before")
+                            - F.col("n_before").cast("decimal(19,0)") * F.col("total"))
+                .where("gain > 0"))
+    rank = F.row_number().over(Window.partitionBy("week").orderBy(F.desc("gain"), "term"))
+    return compared.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        "week", "rank", "term", "n", (F.col("n") / F.col("total")).alias("share"),
+        (F.col("gain").cast("double") / F.col("total") / F.col("total_before")).alias("rise"))
+
+
 def characteristic_terms(store: DataFrame, labels: DataFrame, k: int = 10) -> DataFrame:
     """The k terms most over-represented in each group of articles.
 

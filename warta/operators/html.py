@@ -69,6 +69,8 @@ class SiteProfile:
     # "read also" and advert blocks, and the "editor's pick" line.
     excluded_classes: tuple = ("bacajuga", "iklan")
     excluded_phrases: tuple = ("Pilihan Editor",)
+    # Stands between the text nodes of one element, such as those around a <b>.
+    text_separator: str = ""
 
 
 DEFAULT_PROFILE = SiteProfile()
@@ -119,10 +121,12 @@ class Node:
             else:
                 stack.pop()
 
-    def text(self, strip: bool = True) -> str:
-        if not strip:
+    def text(self, separator: str | None = "") -> str:
+        """The trimmed text nodes, joined by ``separator``; without one, all text as it stands."""
+        if separator is None:
             return "".join(self.strings())
-        return "".join(s.strip() for s in self.strings())
+        trimmed = (s.strip() for s in self.strings())
+        return separator.join(s for s in trimmed if s)
 
     def ancestor_classes(self):
         out = set()
@@ -196,7 +200,7 @@ def parse_tree(html: str) -> Node:
 
 def article_fields(html: str, profile: SiteProfile = DEFAULT_PROFILE) -> dict:
     """Title, byline, raw date text and paragraphs of one article page."""
-    root = parse_tree(html)
+    root, glue = parse_tree(html), profile.text_separator
     title = root.find(profile.title)
     block = root.find(profile.byline_block)
     names = block.find_all(profile.byline_name) if block is not None else []
@@ -205,13 +209,13 @@ def article_fields(html: str, profile: SiteProfile = DEFAULT_PROFILE) -> dict:
     paragraphs = []
     if content is not None:
         for pos, p in enumerate(content.find_all(profile.paragraph), start=1):
-            paragraphs.append({"pos": pos, "text": p.text(True), "raw_text": p.text(False),
+            paragraphs.append({"pos": pos, "text": p.text(glue), "raw_text": p.text(None),
                                "ancestor_classes": p.ancestor_classes()})
     return {
-        "title": title.text() if title is not None else "",
-        "reporter": names[0].text() if len(names) > 0 else "",
-        "editor": names[1].text() if len(names) > 1 else "",
-        "date_raw": date.text() if date is not None else "",
+        "title": title.text(glue) if title is not None else "",
+        "reporter": names[0].text(glue) if len(names) > 0 else "",
+        "editor": names[1].text(glue) if len(names) > 1 else "",
+        "date_raw": date.text(glue) if date is not None else "",
         "has_content_block": content is not None,
         "paragraphs": paragraphs,
     }

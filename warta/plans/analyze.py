@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeansModel
-from pyspark.ml.feature import IDF, PCAModel
+from pyspark.ml.feature import PCAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +33,8 @@ class Analysis:
     silhouette: float | None
     counts: DataFrame
     shares: DataFrame
-    kmeans: KMeansModel
-    pca: PCAModel
+    kmeans: KMeansModel | None
+    pca: PCAModel | None
     out_dir: str
 
 
@@ -66,8 +66,7 @@ def feature_table(documents: DataFrame, num_features: int = features.NUM_FEATURE
                   ) -> DataFrame:
     """(article_id, sentiment, rawFeatures, features) per document, unpersisted."""
     counts = term_counts(documents, num_features, positive, negative)
-    model = IDF(inputCol="rawFeatures", outputCol="features").fit(counts)
-    return model.transform(counts)
+    return features.weighted(counts)
 
 
 def persisted_feature_table(documents: DataFrame, num_features: int = features.NUM_FEATURES,
@@ -80,8 +79,7 @@ def persisted_feature_table(documents: DataFrame, num_features: int = features.N
     """
     counts = term_counts(documents, num_features, positive, negative).persist(
         StorageLevel.MEMORY_AND_DISK)
-    model = IDF(inputCol="rawFeatures", outputCol="features").fit(counts)
-    feats = (model.transform(counts).select("article_id", "sentiment", "features")
+    feats = (features.weighted(counts).select("article_id", "sentiment", "features")
              .persist(StorageLevel.MEMORY_AND_DISK))
     feats.count()
     counts.unpersist()
@@ -98,22 +96,23 @@ def run_analysis(spark: SparkSession, documents: DataFrame, out_dir: str, k: int
     :func:`documents_from_store` and :func:`documents_from_preprocessed`.
 
     Output tables under ``out_dir``: ``points``, ``sentiment_counts``,
-    ``sentiment_shares``, ``silhouette``, ``centroids``, ``components``.
+    ``sentiment_shares``, ``silhouette``, ``centroids``, ``components``.  Without
+    documents there are no models, the score is NULL and all other tables are empty.
     """
     out = out_dir.rstrip("/")
     feats = persisted_feature_table(documents, num_features, positive, negative)
     try:
         km = clustering.fit_kmeans(feats, k, seed, max_iter, tol)
-        clustered = km.transform(feats)
+        clustered = clustering.assign(feats, km)
         score = clustering.silhouette(clustered)
         pca = clustering.fit_pca(feats, 2)
         arr = vector_to_array(F.col("pca_features"), "float32")
-        points = (pca.transform(clustered)
+        points = (clustering.add_coordinates(clustered, pca)
                   .select("article_id", F.get(arr, 0).alias("x"), F.get(arr, 1).alias("y"),
                           F.col("cluster").cast("int").alias("cluster"), "sentiment"))
         points.write.mode("overwrite").parquet(f"{out}/points")
-        clustering.centroid_table(spark, km.clusterCenters()).write.mode("overwrite").parquet(
-            f"{out}/centroids")
+        clustering.centroid_table(spark, km.clusterCenters() if km else []).write.mode(
+            "overwrite").parquet(f"{out}/centroids")
         projected = clustering.project(feats, pca)
         clustering.component_table(spark, pca, projected).write.mode("overwrite").parquet(
             f"{out}/components")

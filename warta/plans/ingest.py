@@ -44,6 +44,7 @@ class CrawlRun:
     newest: object = crawl.NEWEST_DAY
     oldest: object = crawl.OLDEST_DAY
     profile: SiteProfile = DEFAULT_PROFILE
+    skip_empty_days: bool = False
 
     @cached_property
     def frontier(self) -> DataFrame:
@@ -68,7 +69,7 @@ class CrawlRun:
 
     @cached_property
     def kept_days(self) -> DataFrame:
-        return crawl.stop_at_empty_day(self.frontier, self.day_links)
+        return crawl.stop_at_empty_day(self.frontier, self.day_links, self.skip_empty_days)
 
     @cached_property
     def looked_up(self) -> DataFrame:
@@ -77,6 +78,14 @@ class CrawlRun:
         looked_up = crawl.lookup_article_pages(links, crawl.url_resolution(self.article_pages))
         return looked_up.checkpoint() if self.materialize_records else looked_up
 
+    @cached_property
+    def next_fetches(self) -> DataFrame:
+        """What a further run would have to fetch to complete this one."""
+        return crawl.plan_next_fetches(
+            self.looked_up.where(F.col("error").isNotNull()), self.visited_pages,
+            crawl.last_crawled_days(self.frontier, self.kept_days), self.absolute_links,
+            self.index_pages, self.article_pages)
+
     # Checkpoint the links and the extracted records when several actions need
     # them (the parse is the costliest step and would otherwise run once per action).
     materialize_records: bool = False
