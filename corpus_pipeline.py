@@ -1,8 +1,9 @@
 """Prepares a document table for training: five stages from raw text to token ids.
 
-Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame.  ``run``
-writes every stage's result as Parquet under the shared checkpoint folder and
-reads it again for the next, so a stopped run loses one stage at most.
+Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame; ``docs`` must
+be read from Parquet files.  ``run`` writes every stage's result as Parquet under the
+shared checkpoint folder and reads it again for the next, so a stopped run loses one
+stage at most.
 """
 
 from __future__ import annotations
@@ -19,26 +20,40 @@ from warta.session import work_dir
 LEAST_QUALITY = 0.3
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """(doc, doc_id, text): whole rows with a number each, whatever their own ids are.
+
+    The number comes from a row's place in its file, so every scan gives the same.
+    """
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    return docs.select(F.struct(*docs.columns).alias("doc"), place.alias("doc_id"), "text")
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``numbered`` documents whose number isn't in ``dropped``."""
+    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select("doc.*")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = quality_model.fit(docs, read(spark, tables_dir, "labels"))
-    scored = model.score(docs, score="_score")
-    return scored.where(F.col("_score") >= LEAST_QUALITY).drop("_score")
+    scored = model.score(docs.select(F.struct(*docs.columns).alias("doc"), "text"))
+    return scored.where(F.col("score") >= LEAST_QUALITY).select("doc.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame,
                                 tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    linked = near_dedup.near_duplicates(docs)
-    surplus = linked.where("doc_id != component_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of every group of near-duplicates."""
+    docs = numbered(docs)
+    linked = near_dedup.near_duplicates(docs.select("doc_id", "text"))
+    return without(docs, linked.where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that repeat a twentieth or more of their words from the benchmark."""
-    found = decontaminate.contamination(docs, read(spark, tables_dir, "benchmark"))
-    hit = found.where("contaminated").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    docs = numbered(docs)
+    found = decontaminate.contamination(docs.select("doc_id", "text"), read(spark, tables_dir, "benchmark"))
+    return without(docs, found.where("contaminated"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

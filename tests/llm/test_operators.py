@@ -223,5 +223,20 @@ def test_classifiers_learn_and_ignore_group_names(spark):
     assert quality_model.fit(df.limit(0), df.limit(0)).score(pair).count() == 2
 
 
+def test_only_the_penalty_for_swapped_names_keeps_a_group_from_being_blamed(spark):
+    # Made-up sentences.  Every toxic one names one group, and only half of them are rude.
+    rows = [(i, prose(i, 30) + (" the muslims here" if i % 4 == 0 else " the people here")
+             + (" you idiot" if i % 8 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    pair = spark.createDataFrame([(0, "the muslims here"), (1, "the christians here")],
+                                 "doc_id long, text string")
+
+    def gap(**options) -> float:
+        a, b = (r.score for r in toxicity.fit(df, df, **options).score(pair).orderBy("doc_id").collect())
+        return abs(a - b)
+
+    assert gap() < 0.05 < 0.3 < gap(swap_weight=0.0)
+
+
 def test_a_rank_file_is_named_by_its_folder():
     assert os.path.dirname(rank_file("/vocabularies")) == "/vocabularies"

@@ -42,7 +42,7 @@ CONTEXTS = (
     r"((?=\S*\p{L})\S{1,30}\s+\S{0,3})$",
     r"([\p{L}_][\p{L}\p{N}_.-]{0,29}[\"']?[=:][^\p{L}\p{N}\s]{0,3})$",
 )
-#: Characters before a token that its patterns can reach.
+#: Characters before a token that its patterns can reach; long white space counts as one.
 REACH = 70
 MIN_INSTANCES, MIN_KNOWN_SHARE = 3, 0.5
 
@@ -68,13 +68,18 @@ def _pieces(text: Column, kind: str) -> Column:
 
 def _matches(df: DataFrame) -> DataFrame:
     """(row, key, kind, start, end, hit, before) for (row, key, text); texts without matches too."""
+    def tail(gap: Column) -> Column:
+        end = F.right(gap, F.lit(REACH))
+        return F.when(end.rlike(r"\s\s"), F.right(F.regexp_replace(gap, r"\s+", " "), F.lit(REACH))
+                      ).otherwise(end)
+
     text = F.coalesce(F.col("text"), F.lit(""))
 
     def of(n: int, kind: str) -> Column:
         found = F.transform(_pieces(text, kind), lambda piece, i: F.struct(
             F.lit(n).alias("n"), i.alias("i"), F.length(piece["gap"]).alias("gap"),
             piece["hit"].alias("hit"),
-            (F.right(piece["gap"], F.lit(REACH)) if kind == "secret" else F.lit("")).alias("tail")))
+            (tail(piece["gap"]) if kind == "secret" else F.lit("")).alias("tail")))
         return F.when(text.rlike(PATTERNS[kind]), found)
 
     found = df.select("row", "key", F.explode_outer(F.flatten(F.array_compact(F.array(
@@ -123,8 +128,15 @@ def find_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     overlap; a ``secret`` never overlaps another kind.  A null text is empty and
     rows that repeat a key are searched one by one.
     """
-    rows = df.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
-                     F.col(text).alias("text"))
+    return _spans(df.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
+                            F.col(text).alias("text"))).select(F.col("key").alias(key), "spans")
+
+
+def _spans(rows: DataFrame) -> DataFrame:
+    """(row, key, spans) for (row, key, text).
+
+    A span's ``covered`` is the furthest end of all spans before it, or 0.
+    """
     found = checkpointed(_matches(rows))
     secret = KINDS.index("secret")
     patterns = F.array(*(F.lower(F.regexp_extract("before", c, 1)) for c in CONTEXTS))
@@ -149,30 +161,38 @@ def find_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     after = F.min(F.when(base, F.col("start"))).over(own.rowsBetween(0, Window.unboundedFollowing))
     overlaps = F.coalesce((before > F.col("start")) | (after < F.col("end")), F.lit(False))
     found = found.withColumn("counts", F.col("counts") & (base | ~overlaps))
+    earlier = Window.partitionBy("row").orderBy("start", "n").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.coalesce(F.max(F.when(F.col("counts"), F.col("end"))).over(earlier), F.lit(0))
     kind = F.get(F.array(*map(F.lit, KINDS)), F.col("n"))
-    return (found.groupBy("row").agg(
-        F.first("key").alias(key),
+    return found.withColumn("covered", covered).groupBy("row").agg(
+        F.first("key").alias("key"),
         F.array_sort(F.collect_list(F.when(F.col("counts"), F.struct(
-            "start", "n", kind.alias("kind"), "end", "hit")))).alias("spans")).drop("row"))
+            "start", "n", kind.alias("kind"), "end", "hit", "covered")))).alias("spans"))
 
 
-def redact(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def redact(df: DataFrame, text: str = "text") -> DataFrame:
     """``df`` with every span of ``find_spans`` replaced by its kind, such as ``[EMAIL]``.
 
-    Null texts stay null.
+    Rows are told apart by number, so ids play no part.  Where spans overlap, the first
+    gives the kind and all their characters go.  Null texts stay null.
     """
-    secrets = (find_spans(df, key, text)
-               .select(F.col(key).alias("_key"), F.explode("spans").alias("s"))
-               .where("s.kind = 'secret'").groupBy("_key").agg(F.collect_set("s.hit").alias("_secrets")))
-    df = df.join(secrets, F.col(key) == F.col("_key"), "left")
-    for kind in KINDS:
-        def put(piece: Column) -> Column:
-            counts = valid(kind, piece["hit"])
-            if kind == "secret":
-                counts = F.array_contains("_secrets", piece["hit"])
-            return F.concat(piece["gap"], F.coalesce(
-                F.when(counts & piece["hit"].isNotNull(), F.lit(f"[{kind.upper()}]")).otherwise(piece["hit"]), F.lit("")))
-        found = F.col(text).rlike(PATTERNS[kind])
-        df = df.withColumn(text, F.when(found, F.array_join(
-            F.transform(_pieces(F.col(text), kind), put), "")).otherwise(F.col(text)))
-    return df.drop("_key", "_secrets")
+    others = [c for c in df.columns if c != text]
+    rows = checkpointed(df.select(F.monotonically_increasing_id().alias("row"), F.struct(
+        F.lit(0).alias("_"), *others).alias("others"), F.col(text).alias("text")))
+    spans = _spans(rows.select("row", F.lit(None).alias("key"), "text")).where(
+        F.size("spans") > 0).select("row", "spans")
+
+    def after(at: Column, length: Column) -> Column:
+        return F.substring("text", at + 1, length)
+
+    def redacted(span: Column) -> Column:
+        return F.when(span["start"] < span["covered"], "").otherwise(F.concat(
+            after(span["covered"], span["start"] - span["covered"]), F.lit("["),
+            F.upper(span["kind"]), F.lit("]")))
+
+    last = F.element_at("spans", -1)
+    rest = after(F.greatest(last["end"], last["covered"]), F.length("text"))
+    clean = F.when(F.col("spans").isNull(), F.col("text")).otherwise(
+        F.concat(F.array_join(F.transform("spans", redacted), ""), rest))
+    return rows.join(spans, "row", "left").select(
+        *(clean.alias(c) if c == text else F.col("others")[c].alias(c) for c in df.columns))

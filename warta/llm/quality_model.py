@@ -36,6 +36,9 @@ STATISTICS = {
 #: At most so many labelled texts are used to fit; the ones with the lowest id hash.
 MAX_TRAINING_ROWS = 20_000
 
+#: Partitions of those texts, so an iteration of a fit costs the same for any corpus.
+TRAINING_PARTITIONS = 8
+
 #: One threshold of a rule: statistic, whether it must lie above, threshold.
 Test = tuple[str, bool, float]
 
@@ -89,13 +92,17 @@ class RuleEnsemble:
 
 def training_rows(documents: DataFrame, labels: DataFrame, label: str, text: str,
                   max_rows: int) -> DataFrame:
-    """(doc_id, text, label) of a bounded, repeatable sample of the labelled documents."""
+    """(doc_id, text, label) of a bounded, repeatable sample of the labelled documents.
+
+    Partitions and order depend on the ids alone, so a fit does too.
+    """
     chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.max(label).cast("double").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     # The broadcast holds max_rows pairs of numbers at most.
     return (documents.select("doc_id", F.col(text).alias("text"))
-            .join(F.broadcast(chosen), "doc_id"))
+            .join(F.broadcast(chosen), "doc_id")
+            .repartition(TRAINING_PARTITIONS, "doc_id").sortWithinPartitions("doc_id"))
 
 
 def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", text: str = "text",
