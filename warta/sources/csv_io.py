@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from warta.session import ensure_checkpoint_dir
+
 NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 CSV_OPTIONS = {
@@ -57,7 +59,8 @@ def read_csv_with_quarantine(spark: SparkSession, path: str, schema: T.StructTyp
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
            .schema(with_corrupt).csv(path))
     # The corrupt-record column may only be filtered on after materialization.
-    raw = raw.persist()
+    ensure_checkpoint_dir(spark)
+    raw = raw.checkpoint()
     good = raw.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
     rejected = raw.where(F.col(CORRUPT_COLUMN).isNotNull()).select(
         F.col(CORRUPT_COLUMN).alias("raw_record"))
