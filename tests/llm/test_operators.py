@@ -11,8 +11,8 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from warta.llm import (bpe, decontaminate, near_dedup, pii, quality_model, quality_rules, repeats,
-                       sharding, toxicity, warc)
+from warta.llm import (bpe, common, decontaminate, near_dedup, pii, quality_model, quality_rules,
+                       repeats, sharding, toxicity, warc)
 from warta.llm.components import connected_components
 from warta.llm.jobs import rank_file
 from warta.session import work_dir
@@ -166,14 +166,16 @@ def test_patterns_are_learnt_to_the_end_of_a_chain(spark):
     assert sorted(r.pattern for r in pii.trusted_patterns(tokens).collect()) == list(range(6))
 
 
-def assert_only_repeats_are_gone(rows):
-    data = [(t or "").encode() for t in TEXTS]
+def assert_only_repeats_are_gone(rows, texts=TEXTS):
+    data = [(t or "").encode() for t in texts]
     seen = collections.Counter(d[i:i + 200] for d in data for i in range(len(d) - 199))
-    assert sorted(r.doc_id for r in rows) == list(range(len(TEXTS)))
+    assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
     for r in rows:
         own = data[r.doc_id]
         gone = {i + k for i in range(len(own) - 199) if seen[own[i:i + 200]] > 1 for k in range(200)}
         assert bytes(r.kept) == bytes(b for i, b in enumerate(own) if i not in gone)
+        assert [s.start for s in r.spans] == sorted(i for i in gone if i - 1 not in gone)
+        assert [s.end for s in r.spans] == sorted(i + 1 for i in gone if i + 1 not in gone)
 
 
 @pytest.mark.parametrize("shard_bytes", [1000, 1 << 19])
@@ -182,6 +184,23 @@ def test_repeated_strings_match_a_plain_version(docs, monkeypatch, shard_bytes):
     assert_only_repeats_are_gone(repeats.remove_repeats(docs.coalesce(1)).collect())
 
 
+def test_a_passage_between_ever_different_words_is_found_across_shards(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 2000)
+    passage = prose(9, 40)
+    texts = [f"{prose(100 + i, 9)} {passage} {prose(200 + i, 9)}" for i in range(60)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert_only_repeats_are_gone(repeats.remove_repeats(df).collect(), texts)
+
+
+def test_busy_keys_are_joined_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(common, "BUSY_KEYS", 1)
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, id, -1) AS key")
+    keys = rows.groupBy("key").count().where("key % 2 != 0")
+    joined = common.join_busy_keys(rows, keys, ["key"], "count")
+    assert joined.columns == ["key", "id", "count"]
+    assert sorted(joined.collect()) == sorted(rows.join(keys, "key").collect())
+
+
 def test_repeated_strings_are_found_when_later_scans_are_split_otherwise(spark, docs, monkeypatch):
     folder, splits = work_dir(spark, "texts"), "spark.sql.files.minPartitionNum"
     docs.repartition(len(TEXTS)).write.parquet(folder)

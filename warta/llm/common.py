@@ -14,6 +14,8 @@ from warta.sources.tables import table_path
 
 #: Bytes of text that numpy works on at once; a longer text is a chunk of its own.
 CHUNK_BYTES = 1 << 20
+#: Keys that a join treats as busy, and the partitions over which it deals the rows of each.
+BUSY_KEYS, BUSY_PARTS = 1000, 64
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,6 +32,24 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def join_busy_keys(rows: DataFrame, keys: DataFrame, on: list[str], weight: str) -> DataFrame:
+    """Inner join of ``rows`` with ``keys``, where a few keys may hold most rows.
+
+    ``keys`` has one row for each key and, in ``weight``, its number of rows.  The
+    ``BUSY_KEYS`` keys with most rows are known to all tasks, which deal the rows
+    of each over ``BUSY_PARTS`` partitions.  So no other key has more than one in
+    ``BUSY_KEYS`` of all rows.
+    """
+    busy = F.broadcast(keys.orderBy(F.desc(weight)).limit(BUSY_KEYS)
+                       .select(*on, F.lit(BUSY_PARTS).alias("_parts")))
+    n_parts = F.coalesce("_parts", F.lit(1))
+    dealt = rows.join(busy, on, "left").withColumn(
+        "_part", F.pmod(F.xxhash64(*rows.columns), n_parts).cast("int"))
+    copied = keys.join(busy, on, "left").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return dealt.drop("_parts").join(copied.drop("_parts"), [*on, "_part"]).drop("_part")
+
+
 def utf8_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into chunks of whole texts.
 

@@ -8,11 +8,12 @@ have equal anchors, so they always lie in segments with the same anchor.
 
 * An anchor that occurs once cannot hold a repeated string.
 * Segments that are equal as a whole are repeated as a whole.
-* The other segments of an anchor differ somewhere.  They are sorted into
-  shards, and each shard gets a suffix array by Larsson-Sadakane refinement and
-  common prefixes by Kasai's method, which show the windows that repeat.  Where
-  the segments of one anchor fill several shards, the sorted windows of the
-  shards are merged by binary search.
+* The other segments of an anchor differ somewhere.  They are dealt into shards
+  of bounded size, and each shard gets a suffix array by Larsson-Sadakane
+  refinement and common prefixes by Kasai's method, which show the windows that
+  repeat.  An anchor with many different segments fills several shards, on any
+  number of tasks.  Each of them sorts its windows by hash and deals them out by
+  hash range, and binary search in the merged range finds those of other shards.
 """
 
 from __future__ import annotations
@@ -24,16 +25,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from warta.llm.common import Bitmap, checkpointed, utf8_chunks
+from warta.llm.common import Bitmap, checkpointed, join_busy_keys, utf8_chunks
 from warta.llm.hashing import Powers, RangeHasher, mix, sliding_minimum
 from warta.shipping import ship_package
 
 SPAN, GRAM = 200, 40
-#: Bytes of segments in one suffix array.
-SHARD_BYTES = 1 << 19
+#: Bytes of segments that fill a shard.  The last anchor of a shard is taken in whole,
+#: so a suffix array covers about twice as many at most.
+SHARD_BYTES = 1 << 18
 
 SEGMENTS = pa.schema({"row": pa.int64(), "anchor": pa.int64(), "content": pa.int64(),
                       "first": pa.int32(), "last": pa.int32()})
+RUNS = pa.schema({"row": pa.int64(), "first": pa.int32(), "last": pa.int32()})
+SORTED = pa.schema({"anchor": pa.int64(), "hash_range": pa.int64(), "windows": pa.binary()})
+#: One of a shard's sorted windows.  The row is -1 where the shard itself repeats the window.
+WINDOW = np.dtype([("hash", "<u8"), ("row", "<i8"), ("start", "<i4")])
 
 
 def segments(data: np.ndarray, offsets: np.ndarray, powers: list[Powers]):
@@ -143,81 +149,91 @@ def repeated_windows(pieces: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray,
     return piece, start, twin[(ends - sizes - 1)[piece] + start]
 
 
-class Shards:
-    """Finds repeated windows in a stream of segments that is sorted by anchor.
-
-    A suffix array covers ``SHARD_BYTES`` of segments.  While one anchor goes on
-    over several shards, the windows of its finished shards are kept sorted by
-    hash, and those of the next shard are looked up there by binary search.
-    """
-
-    def __init__(self):
-        self.powers = Powers(0)
-        self.anchor, self.known = None, np.empty((4, 0), np.int64)
-
-    def repeats(self, anchors: np.ndarray, rows: np.ndarray, firsts: np.ndarray,
-                pieces: list[np.ndarray], goes_on: bool) -> np.ndarray:
-        """(row, first, last) of runs of repeated windows, from one more shard."""
-        piece, start, twin = repeated_windows(pieces)
-        found = [(rows[piece[twin]], firsts[piece[twin]] + start[twin])]
-        if anchors[0] != self.anchor:
-            self.anchor, self.known = None, np.empty((4, 0), np.int64)
-        last = anchors[-1] if goes_on else None
-        for anchor in [a for a in dict.fromkeys([self.anchor, last]) if a is not None]:
-            own = np.flatnonzero(anchors[piece] == anchor)
-            offsets = np.cumsum([0, *map(len, pieces)])[piece[own]] + start[own]
-            hashes = RangeHasher(np.concatenate(pieces), self.powers)(offsets, offsets + SPAN)
-            new = np.stack([hashes.view(np.int64), rows[piece[own]],
-                            firsts[piece[own]] + start[own], twin[own]])
-            if anchor == self.anchor:
-                at = np.searchsorted(self.known[0], new[0])
-                met = np.append(self.known[0], 0)[at] == new[0]
-                met &= at < self.known.shape[1]
-                late = np.unique(at[met])
-                late = late[self.known[3, late] == 0]
-                found += [tuple(new[1:3, met]), tuple(self.known[1:3, late])]
-                self.known[3, late] = 1
-                new[3, met] = 1
-            else:
-                self.anchor, self.known = anchor, np.empty((4, 0), np.int64)
-            merged = np.concatenate([self.known, new], axis=1)
-            self.known = merged[:, np.argsort(merged[0], kind="stable")]
-        if not goes_on:
-            self.anchor = None
-        row, start = (np.concatenate(x) for x in zip(*found))
-        order = np.lexsort((start, row))
-        row, start = row[order], start[order]
-        new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(start, prepend=-9) > 1))
-        last = start[np.append(new[1:], len(start)) - 1] if len(start) else start
-        return np.stack([row[new], start[new], last])
+def as_runs(rows: np.ndarray, starts: np.ndarray) -> list[pa.Array]:
+    """The columns of ``RUNS`` for windows: neighbouring starts make one run."""
+    order = np.lexsort((starts, rows))
+    rows, starts = rows[order], starts[order]
+    new = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(starts, prepend=-9) > 1))
+    last = starts[np.append(new[1:], len(starts)) - 1] if len(starts) else starts
+    return [pa.array(rows[new]), pa.array(starts[new].astype(np.int32)),
+            pa.array(last.astype(np.int32))]
+
+
+def sorted_windows(hashes: np.ndarray, rows: np.ndarray, starts: np.ndarray, twin: np.ndarray,
+                   n_ranges: int) -> Iterator[tuple[int, bytes]]:
+    """The different windows of a shard, sorted by hash and cut into ``n_ranges`` hash ranges."""
+    hashes, at = np.unique(hashes, return_index=True)
+    windows = np.empty(len(at), WINDOW)
+    windows["hash"], windows["start"] = hashes, starts[at]
+    windows["row"] = np.where(twin[at], -1, rows[at])
+    ranges = (hashes >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)
+    new = np.flatnonzero(np.diff(ranges.astype(np.int64), prepend=-1))
+    for i, j in zip(new, np.append(new[1:], len(at))):
+        yield int(ranges[i]), windows[i:j].tobytes()
+
+
+def windows_of_other_shards(shards: pa.Table) -> pa.Table:
+    """Runs of the windows that more than one of the sorted ``shards`` holds."""
+    shards = [np.frombuffer(w, WINDOW) for w in shards["windows"].to_pylist()]
+    merged = np.sort(np.concatenate([s["hash"] for s in shards]))
+    found = []
+    for own in shards:
+        own = own[own["row"] >= 0]
+        copies = np.searchsorted(merged, own["hash"], "right") - np.searchsorted(merged, own["hash"])
+        found.append(own[copies > 1])
+    found = np.concatenate(found)
+    return pa.Table.from_arrays(as_runs(found["row"], found["start"]), schema=RUNS)
 
 
 def _repeats_in_parts(parts: DataFrame) -> DataFrame:
-    """(row, first, last) of repeated windows in (anchor, row, first, bytes), by suffix arrays."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards, held, size = Shards(), [], 0
+    """(row, first, last) of repeated windows in the segments of ``_cut_parts``."""
+    columns = ["anchor", "shard", "n_shards", "row", "first", "bytes"]
+    schema = pa.schema([*RUNS, *SORTED])
 
-        def close(goes_on: bool) -> pa.RecordBatch:
-            anchors, rows, firsts, data = zip(*held)
-            found = shards.repeats(*(np.array(x, np.int64) for x in (anchors, rows, firsts)),
-                                   [np.frombuffer(d, np.uint8) for d in data], goes_on)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(found[0]), *(pa.array(x.astype(np.int32)) for x in found[1:])],
-                names=["row", "first", "last"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers, held, size = Powers(0), [], 0
+
+        def close() -> Iterator[pa.RecordBatch]:
+            anchors, _, n_shards, rows, firsts = (
+                np.array(x, np.int64) for x in list(zip(*held))[:-1])
+            pieces = [np.frombuffer(part[-1], np.uint8) for part in held]
+            piece, start, twin = repeated_windows(pieces)
+            row, first = rows[piece], firsts[piece] + start
+            runs = as_runs(row[twin], first[twin])
+            yield pa.RecordBatch.from_arrays(
+                [*runs, *(pa.nulls(len(runs[0]), f.type) for f in SORTED)], schema=schema)
+            busy = dict(zip(anchors[n_shards > 1].tolist(), n_shards[n_shards > 1].tolist()))
+            if not busy:
+                return
+            hasher = RangeHasher(np.concatenate(pieces), powers)
+            begin = (np.cumsum([len(p) for p in pieces]) - [len(p) for p in pieces])[piece] + start
+            for anchor, n in busy.items():
+                own = np.flatnonzero(anchors[piece] == anchor)
+                ranges, windows = zip(*sorted_windows(
+                    hasher(begin[own], begin[own] + SPAN), row[own], first[own], twin[own], n))
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.nulls(len(ranges), f.type) for f in RUNS),
+                     pa.array([anchor] * len(ranges), pa.int64()), pa.array(ranges, pa.int64()),
+                     pa.array(windows, pa.binary())], schema=schema)
 
         for batch in batches:
-            for part in zip(*(batch.column(i).to_pylist() for i in range(4))):
-                if size >= SHARD_BYTES:
-                    yield close(part[0] == held[-1][0])
+            for part in zip(*(column.to_pylist() for column in batch.columns)):
+                if size >= SHARD_BYTES and part[:2] != held[-1][:2]:
+                    yield from close()
                     held, size = [], 0
                 held.append(part)
-                size += len(part[3])
+                size += len(part[-1])
         if held:
-            yield close(False)
+            yield from close()
 
-    return (parts.select("anchor", "row", "first", "bytes").repartition("anchor")
-            .sortWithinPartitions("anchor", "row", "first")
-            .mapInArrow(run, "row long, first int, last int"))
+    found = checkpointed(
+        parts.select(columns).repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
+        .mapInArrow(run, "row long, first int, last int, "
+                         "anchor long, hash_range long, windows binary"))
+    across = (found.where("windows is not null").select(SORTED.names)
+              .groupBy("anchor", "hash_range")
+              .applyInArrow(windows_of_other_shards, "row long, first int, last int"))
+    return found.where("windows is null").select(RUNS.names).union(across)
 
 
 def _possible(texts: DataFrame, rows: DataFrame, wanted: bool = True) -> DataFrame:
@@ -236,12 +252,13 @@ def _possible(texts: DataFrame, rows: DataFrame, wanted: bool = True) -> DataFra
 
 
 def _cut_parts(texts: DataFrame, parts: DataFrame) -> DataFrame:
-    """Add the bytes of segments to (anchor, row, first, last)."""
-    own = parts.groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("parts"))
+    """Add the bytes of segments to (anchor, shard, n_shards, row, first, last)."""
+    own = parts.groupBy("row").agg(F.collect_list(F.struct(
+        "anchor", "shard", "n_shards", "first", "last")).alias("parts"))
     found = _possible(texts.select("row", "text"), parts).join(own, "row")
     body = F.col("text").cast("binary")
     return found.select("row", F.inline(F.transform("parts", lambda p: F.struct(
-        p["anchor"].alias("anchor"), p["first"].alias("first"), F.substring(
+        *(p[name].alias(name) for name in ("anchor", "shard", "n_shards", "first")), F.substring(
             body, p["first"] + 1, p["last"] - p["first"] + SPAN).alias("bytes")))))
 
 
@@ -260,17 +277,22 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
         F.coalesce(F.col(text), F.lit("")).alias("text")))
     every = _with_segments(texts)
-    shared = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    found = checkpointed(every.join(shared, "anchor"))
+    shared = checkpointed(every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
+    found = checkpointed(join_busy_keys(every, shared, ["anchor"], "n").drop("n"))
 
     # Per anchor: its different segments, each with one place where it occurs.
     kinds = found.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("row", "first", "last")).alias("at"))
     kinds = checkpointed(kinds)
-    copied = kinds.where("copies > 1").select("anchor", "content")
-    whole = found.join(copied, ["anchor", "content"]).select("row", "first", "last")
-    several = kinds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    parts = checkpointed(kinds.join(several, "anchor").select("anchor", "at.*"))
+    copied = kinds.where("copies > 1").select("anchor", "content", "copies")
+    whole = join_busy_keys(found, copied, ["anchor", "content"], "copies").select(
+        "row", "first", "last")
+    n_bytes = F.sum(F.col("at.last") - F.col("at.first") + SPAN)
+    several = kinds.groupBy("anchor").agg(
+        F.count("*").alias("n"), F.ceil(n_bytes / SHARD_BYTES).alias("n_shards")).where("n > 1")
+    parts = checkpointed(join_busy_keys(kinds, several, ["anchor"], "n").select(
+        "anchor", F.pmod(F.xxhash64("at.row", "at.first"), "n_shards").alias("shard"), "n_shards",
+        "at.*"))
     runs = whole.union(_repeats_in_parts(_cut_parts(texts, parts)))
     runs = checkpointed(runs.groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
         F.col("first").alias("start"), (F.col("last") + SPAN).alias("end")))).alias("runs")))
