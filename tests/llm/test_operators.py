@@ -8,6 +8,7 @@ import random
 import re
 
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -47,6 +48,18 @@ def test_bpe_gives_the_ids_of_the_reference_encoder_and_decodes_them(docs):
         assert bytes(r.decoded) == (r.text or "").encode()
 
 
+def test_bpe_splits_every_letter_and_number_as_the_reference_encoder_does():
+    with open(rank_file(), "rb") as f:
+        encoder = bpe.Encoder(bpe.read_ranks(f.read()))
+    own = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=encoder.ranks,
+                            special_tokens={})
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    letters = regex.findall(r"[\p{L}\p{N}]", every)
+    for i in range(0, len(letters), 1000):
+        text = "".join(f"a{c}'s 1{c}" for c in letters[i:i + 1000])
+        assert list(memoryview(encoder.encode(text)).cast("I")) == own.encode_ordinary(text)
+
+
 def test_warc_archives_read_back_and_equal_input_gives_equal_files(spark):
     rows = [(i, f"https://a.example/{i} x", t) for i, t in enumerate(TEXTS)]
     pages = spark.createDataFrame(rows, "key long, url string, payload string")

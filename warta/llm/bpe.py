@@ -31,6 +31,17 @@ from warta.shipping import ship_package
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
+#: Letters and numbers that came after Unicode 16, in hexadecimal.  The ``regex`` module
+#: knows them; the tiktoken library, whose ids these are to be, takes them for symbols.
+LATER_LETTERS = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 #: Pre-tokens whose ids a worker remembers, and the longest that it remembers.
 MEMO_ENTRIES, MEMO_CHARS = 400_000, 64
 
@@ -43,6 +54,12 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
             for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
+def characters(ranges: str) -> frozenset[str]:
+    """The characters of hexadecimal code points and ranges of them."""
+    ends = ([int(end, 16) for end in r.split("-")] for r in ranges.split())
+    return frozenset(chr(i) for r in ends for i in range(r[0], r[-1] + 1))
+
+
 class Encoder(dict):
     """Maps a pre-token to its packed ids, remembering the frequent ones.
 
@@ -57,7 +74,9 @@ class Encoder(dict):
         n_ranks = max(ranks.values(), default=0) + 1
         self.buckets: list[list[int]] = [[] for _ in range(n_ranks)]
         self.leaves = [0] * ((n_ranks >> 8) + 1)
-        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.pattern = regex.compile(SPLIT_PATTERN)
+        self.later_letters = characters(LATER_LETTERS)
+        self.as_symbols = str.maketrans(dict.fromkeys(self.later_letters, "!"))
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.merge(piece.encode())
@@ -115,6 +134,13 @@ class Encoder(dict):
             i = after[i]
         return ids
 
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of a text."""
+        if text.isascii() or self.later_letters.isdisjoint(text):
+            return self.pattern.findall(text)
+        return [text[m.start():m.end()]
+                for m in self.pattern.finditer(text.translate(self.as_symbols))]
+
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, self.split(text)))
 
