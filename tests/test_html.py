@@ -1,6 +1,10 @@
+from types import SimpleNamespace
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import types as T
 
-from warta.operators import extract
+from warta.operators import extract, html
 from warta.operators.crawl import absolutize_links, parsed_index_pages
 from warta.operators.html import SiteProfile, Selector, article_fields, index_fields
 
@@ -126,3 +130,16 @@ def test_a_block_ends_an_open_paragraph_and_keeps_the_rest_of_the_body(block):
             "<p>second</p><p>a < b</p></div><p>outside</p>")
     found = [(p["text"], block in p["ancestor_classes"]) for p in article_fields(html)["paragraphs"]]
     assert found == [("first", False), ("see also", True), ("second", False), ("a < b", False)]
+
+
+def test_few_parsed_pages_are_held_at_once(monkeypatch):
+    """A task's memory must not depend on how many pages arrive in one batch."""
+    monkeypatch.setattr(html, "ship_package", lambda spark: None)
+    schema = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("html", T.StringType())])
+    pages = SimpleNamespace(schema=schema, sparkSession=None, mapInArrow=lambda run, _: run)
+    batch = pa.RecordBatch.from_pydict({
+        "page_id": range(1000), "html": [f'<h2 class="title"><a href="/{i}">x</a></h2>' for i in range(1000)]})
+    parsed = list(html.parse_index_pages(pages)(iter([batch])))
+    assert max(part.num_rows for part in parsed) <= 200
+    rows = [row for part in parsed for row in part.to_pylist()]
+    assert [(r["page_id"], r["links"][0]["href"]) for r in rows] == [(i, f"/{i}") for i in range(1000)]
