@@ -272,3 +272,27 @@ def test_only_the_penalty_for_swapped_names_keeps_a_group_from_being_blamed(spar
 
 def test_a_rank_file_is_named_by_its_folder():
     assert os.path.dirname(rank_file("/vocabularies")) == "/vocabularies"
+
+
+def test_near_copies_of_one_text_meet_that_text_and_not_each_other(spark, monkeypatch):
+    """Each copy is similar to the original, but not to the other copies."""
+    original, copies = prose(5, 300).split(), 60
+    rows = [(copies // 2, " ".join(original))]
+    for i in range(copies):
+        words = list(original)
+        for at in random.Random(i).sample(range(0, 300, 2), 12):
+            words[at] = f"changed{i}x{at}"
+        rows.append((i if i < copies // 2 else i + 1, " ".join(words)))
+    compared = []
+    between_groups = near_dedup._pairs_between_groups
+
+    def counted(*args):
+        pairs = between_groups(*args)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_dedup, "_pairs_between_groups", counted)
+    found = near_dedup.near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string"), width=2).collect()
+    assert {r.component_id for r in found} == {0} and len(found) == copies + 1
+    assert sum(compared) <= copies

@@ -9,7 +9,9 @@ confirmed on the full sets.
 The work stays linear in groups of copies, however large:
 
 * Texts with equal sets are one node from the start.
-* Inside a band's bucket each node is compared with the smallest one only.
+* Inside a band's bucket each node is compared with one leader only: the node that
+  meets most others over all its buckets.  In a group of near copies that is the text
+  which the copies were made from, and it links copies that differ among themselves.
 * What is then still apart in one bucket meets once more on its rarest shingles.
   Similar sets must share one of them, so no link is lost.
 """
@@ -158,13 +160,11 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", widt
         F.min("key").alias("node"), F.first("n_shingles").alias("size"),
         F.first("bands").alias("bands"))
     members = checkpointed(nodes.select("node", "size", F.explode("bands").alias("bucket")))
-    buckets = (members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-               .where("n > 1"))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = checkpointed(members.join(buckets, "bucket"))
     texts = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
-    stars = shared.where("node != leader").select(
-        F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    stars = _leader_pairs(shared)
     links = confirmed(checkpointed(stars), texts, width, percent)
     groups = connected_components(links)
     apart = checkpointed(_pairs_between_groups(shared, groups, texts, width, percent))
@@ -181,6 +181,16 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", widt
     return named.union(alone).withColumnRenamed("key", key)
 
 
+def _leader_pairs(shared: DataFrame) -> DataFrame:
+    """Each node of a bucket (node, bucket, n) with the bucket's leader, as pairs a < b."""
+    meetings = shared.groupBy("node").agg(F.sum("n").alias("met"))
+    leaders = shared.join(meetings, "node").groupBy("bucket").agg(
+        F.max(F.struct("met", "node"))["node"].alias("leader"))
+    return (shared.join(leaders, "bucket").where("node != leader")
+            .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+            .distinct())
+
+
 def _pairs_between_groups(shared: DataFrame, groups: DataFrame, texts: DataFrame, width: int,
                           percent: int) -> DataFrame:
     """Pairs that may be linked although the leaders of their buckets did not join them.
