@@ -106,3 +106,9 @@ def test_site_and_absolute_urls(spark):
         ("www.example.com", "https://o.example/read/2"),
         (None, "https://cdn.example.com/x"),
         (None, "https://y.example/b")]
+
+
+def test_tokenize_splits_at_each_kind_of_white_space(spark):
+    given = "A\tb\nc\x0bd\x0ce\rf  g\u00a0h \r\n"
+    row = spark.createDataFrame([(given,)], "t string").select(text.tokenize(F.col("t"))).first()
+    assert row[0] == ["a", "b", "c", "d", "e", "f", "", "g\u00a0h"]
