@@ -1,6 +1,7 @@
 """Jobs that fit models to the article store, or apply them."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -43,6 +44,25 @@ def test_few_vectors_are_all_related_and_zero_vectors_to_none(spark):
     assert sorted((r.id, r.related_id) for r in rows) == [(i, j) for i in range(4) for j in range(4) if i != j]
 
 
+def test_vectors_travel_packed_and_keep_their_values():
+    rows = pa.RecordBatch.from_pydict({
+        "id": [1, 2, 3, 4], "indices": [[0, 7, 999], [], [3, 4], [5]],
+        "values": [[1.0, 255.0, 2.0], [], [0.1, 3.0], [256.0]]},
+        pa.schema({"id": pa.int64(), "indices": pa.list_(pa.int32()), "values": pa.list_(pa.float64())}))
+    packed = similar._pack(rows, 1000)
+    # Two bytes for each feature, one more for a count.
+    assert [len(b) for b in packed.column("indices").to_pylist()] == [6, 0, 4, 2]
+    assert [len(b) for b in packed.column("counts").to_pylist()] == [3, 0, 0, 0]
+    weights = np.linspace(0.5, 2, 1000)
+    expected = np.zeros((4, 1000))
+    for i, r in enumerate(rows.to_pylist()):
+        expected[i, r["indices"]] = np.array(r["values"]) * weights[r["indices"]]
+    norm = np.linalg.norm(expected, axis=1, keepdims=True)
+    expected /= np.where(norm == 0, 1, norm)
+    assert np.abs(similar._dense(packed, weights) - expected).max() < 1e-15
+    assert np.abs(similar._dense(packed.slice(2, 2), weights) - expected[2:]).max() < 1e-15
+
+
 def test_new_articles_get_the_labels_of_stored_ones_with_equal_text(spark, sf001):
     rows = analysis.label_new_articles(spark, sf001)
     n = dict(rows.groupBy("source").count().collect())
