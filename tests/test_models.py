@@ -1,4 +1,7 @@
+from types import SimpleNamespace
+
 import numpy as np
+import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import functions as F
@@ -30,6 +33,19 @@ def test_kmeans_converges_to_means_of_nearest_rows(spark, sf001):
     feats.unpersist()
 
 
+def test_kmeans_may_take_hundreds_of_iterations(monkeypatch):
+    """Stands in for a fit of overlapping clusters, which converges after 350 iterations."""
+    def slow_kmeans(maxIter, **options):
+        model = SimpleNamespace(summary=SimpleNamespace(numIter=min(350, maxIter)))
+        return SimpleNamespace(fit=lambda features: model)
+
+    monkeypatch.setattr(clustering, "KMeans", slow_kmeans)
+    features_table = SimpleNamespace(isEmpty=lambda: False)
+    assert clustering.fit_kmeans(features_table).summary.numIter == 350
+    with pytest.raises(RuntimeError):
+        clustering.fit_kmeans(features_table, max_iter=300)
+
+
 def test_pca_components_are_covariance_eigenvectors(spark, sf001):
     feats = _features(spark, sf001)
     model = clustering.fit_pca(feats, 2)
