@@ -12,6 +12,8 @@ from warta.functions import text
 from warta.jobs import analysis
 from warta.operators import features, similar
 from warta.operators.store_quality import compact_article_store
+from warta.plans.analyze import term_counts
+from warta.plans.labelling import fit_models, label
 from warta.session import work_dir
 from warta.sources.tables import stored_articles
 
@@ -73,6 +75,18 @@ def test_new_articles_get_the_labels_of_stored_ones_with_equal_text(spark, sf001
     assert labels.where("n > 1").isEmpty()
 
 
+def test_models_are_fitted_and_applied_to_stored_term_counts(spark):
+    texts = [(1, "harga saham naik"), (2, "harga saham naik"), (3, "ponsel baru bagus")]
+    counts = term_counts(spark.createDataFrame(texts, "article_id long, filtered_words string"))
+    path = work_dir(spark, "stored-counts")
+    counts.write.parquet(f"{path}/counts")
+    stored = spark.read.parquet(f"{path}/counts")
+    fit_models(stored, path, k=2)
+    labels = {r.article_id: (r.cluster, r.sentiment) for r in label(stored, path).collect()}
+    assert labels[1] == labels[2] and labels[1][0] != labels[3][0]
+    assert (labels[1][1], labels[3][1]) == ("neutral", "positive")
+
+
 def test_tuning_gives_means_of_their_rows_and_one_best_solution(spark, sf001):
     rows = analysis.tune_clustering(spark, sf001).collect()
     n = stored_articles(spark, sf001).count()
