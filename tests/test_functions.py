@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +28,30 @@ def test_strip_special_chars_is_idempotent(spark):
     assert once == twice
 
 
+def test_strip_special_chars_keeps_exactly_letters_digits_and_whitespace(spark):
+    everything = "".join(map(chr, range(1, 0xD800)))
+    assert one_column(spark, [everything], text.strip_special_chars) == [
+        "".join(c for c in everything if c.isascii() and (c.isalnum() or c in " \t\n\x0b\f\r"))]
+
+
+def test_strip_special_chars_is_much_faster_than_testing_ranges(spark):
+    long_text = F.repeat(F.concat(F.lit("harga naik, "), F.col("id").cast("string")), 200)
+    texts = spark.range(0, 8000, numPartitions=4).select(long_text.alias("v")).persist()
+    texts.count()
+
+    def seconds(cleaned):
+        runs = []
+        for _ in range(3):
+            began = time.perf_counter()
+            texts.select(F.sum(F.length(cleaned))).collect()
+            runs.append(time.perf_counter() - began)
+        return min(runs)
+
+    ranges = seconds(F.regexp_replace("v", r"[^a-zA-Z0-9\s]", ""))
+    assert seconds(text.strip_special_chars(F.col("v"))) < ranges / 2
+    texts.unpersist()
+
+
 def test_tokenize_keeps_leading_and_inner_empty_tokens(spark):
     got = one_column(spark, ["A  b ", " a", "", "  ", None, "X\ty\n"], text.tokenize)
     assert got == [["a", "", "b"], ["", "a"], [""], [], [""], ["x", "y"]]
