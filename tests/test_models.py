@@ -3,8 +3,10 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from warta.jobs import analysis
 from warta.operators import clustering, features
@@ -33,6 +35,32 @@ def test_kmeans_converges_to_means_of_nearest_rows(spark, sf001):
     feats.unpersist()
 
 
+def test_distances_are_right_for_sparse_dense_empty_and_equal_vectors(spark):
+    close = [0.1, 0.0, 0.3, 0.0, 0.0, 0.9 + 1e-9]
+    vectors = [Vectors.sparse(6, [1, 4], [0.1, 0.7]), Vectors.dense([0.1, 0.0, 0.3, 0.0, 0.0, 0.9]),
+               Vectors.sparse(6, [], []), Vectors.sparse(6, [1, 4], [0.1, 0.7]),
+               Vectors.sparse(6, [0, 5], [0.0, 0.2])]
+    ids = [1, 2, 3, 3, None]
+    centers = [[0.0, 0.1, 0.0, 0.0, 0.7, 0.0], [0.3, 0.2, 0.1, 0.6, 0.5, 0.4],
+               [0.0, 0.1, 0.0, 0.0, 0.7, 0.0], close]
+    schema = StructType([StructField("article_id", LongType()), StructField("features", VectorUDT())])
+    df = spark.createDataFrame(list(zip(ids, vectors)), schema)
+    expected = []
+    for article_id, v in zip(ids, vectors):
+        distances = [sum((a - b) * (a - b) for a, b in zip(v.toArray().tolist(), c)) for c in centers]
+        expected.append((article_id, distances.index(min(distances)), pytest.approx(min(distances), rel=1e-9, abs=0)))
+    rows = clustering.nearest_centroid(df, centers).collect()
+    assert sorted(map(tuple, rows), key=lambda r: repr(r[:2])) == sorted(expected, key=lambda r: repr(r[:2]))
+
+
+def test_distant_vectors_are_compared_by_their_stored_values(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "squared_distance", lambda x, center: F.raise_error(F.lit("all buckets")))
+    schema = StructType([StructField("article_id", LongType()), StructField("features", VectorUDT())])
+    df = spark.createDataFrame([(1, Vectors.sparse(1000, [7], [2.0]))], schema)
+    row = clustering.nearest_centroid(df, [[1.0] * 1000, [0.5] * 1000]).first()
+    assert (row.cluster, row.dist) == (1, 252.0)
+
+
 def test_kmeans_may_take_hundreds_of_iterations(monkeypatch):
     """Stands in for a fit of overlapping clusters, which converges after 350 iterations."""
     def slow_kmeans(maxIter, **options):

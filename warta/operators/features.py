Compare articles with centroids by their stored values only

Symptom: kmeans_assign spent more CPU time on the distances to three centroids than on reading and cleaning all texts.
Evidence: On 120,000 articles the stage that computes distances took 46 of about 80 seconds of JVM CPU time, evaluating all 1,000 buckets of every article and centroid, nearly all of them 0. The article table itself is scanned once.
Fix: Distances follow from squared lengths and dot products over the buckets that an article has. Rows that nearly equal a centroid are still compared bucket by bucket, so small distances keep their digits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 841 -> 551 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.61 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4390 -> 2267 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 21.67 -> 21.67 GB, longest task 56 -> 51 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 854 -> 552 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.61 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -34,6 +34,12 @@ def hashing_tf(words: DataFrame, num_features: int = NUM_FEATURES,
                      numFeatures=num_features).transform(words)
 
 
+def stored_buckets(vector: Column) -> Column:
+    """The buckets that a vector stores a value for, in order; a dense vector stores all."""
+    v = F.unwrap_udt(vector)
+    return F.coalesce(v["indices"], F.transform(v["values"], lambda _, i: i))
+
+
 def nonzero_entries(vector: Column, value_name: str) -> Column:
     """Array of (bucket, value) structs for the non-zero entries of a vector."""
     dense = vector_to_array(vector, "float64")
