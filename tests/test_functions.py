@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from warta.functions import dates, sentiment, text, web
-from warta.operators.features import explode_entries, hashing_tf, hashing_tf_rows
+from warta.operators.features import explode_entries, hashing_tf, hashing_tf_rows, top_terms
 from warta.operators.preprocess import remove_stop_words_columns
 from warta.operators.reports import share_pct
 
@@ -121,6 +121,18 @@ def test_hashed_counts_of_stored_rows_skip_stop_words(spark):
     assert rows == [(1, 286, 2.0), (2, 372, 1.0)]
 
 
+def test_top_terms_count_articles_and_occurrences_without_sorting_words(spark):
+    # Article 1 is stored twice; white space in the last text leaves empty tokens.
+    store = spark.createDataFrame(
+        [(1, "naik turun naik", None), (1, "naik turun naik", None), (2, None, "turun"), (None, "", "  "),
+         (3, None, None), (4, "baru  baru", "naik")], "article_id long, title string, content string")
+    top = top_terms(store, 3)
+    assert [tuple(r) for r in top.collect()] == [(1, "naik", 3, 5), (2, "turun", 3, 3), (3, "baru", 1, 2)]
+    plan = top._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_sort" not in plan and "lambda" not in plan
+    assert top_terms(store.limit(0)).collect() == []
+
+
 def test_site_and_absolute_urls(spark):
     df = spark.createDataFrame(
         [("https://WWW.Example.com/read/1", "/read/2"), (None, "//cdn.example.com/x"),

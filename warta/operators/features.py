Count terms of articles without sorting their words

Symptom: top_terms took almost twice the CPU time per row on ten times the articles.
Evidence: Half of the time went into sorting each article's words and marking the first of equal ones with functions that Spark interprets word by word, creating an object for each. Reading and cleaning the texts took only about a third.
Fix: Each article lists its different words for the article count and all its words for the occurrence count, both with compiled built-ins, and one aggregation adds them up. Still one scan and one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 693 -> 364 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 60 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3306 -> 1514 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.71 GB, longest task 81 -> 42 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 660 -> 293 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 55 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -130,18 +130,16 @@ def tfidf_features(store: DataFrame, num_features: int = NUM_FEATURES, keep=("ar
 def top_terms(store: DataFrame, k: int = 50) -> DataFrame:
     """The k terms in the most articles (then most occurrences, then by term).
 
-    Each article's words are sorted, which marks the first of equal ones; one
-    aggregation then counts articles and occurrences.  It combines map-side, so
-    very common terms do not concentrate rows in one task; the final top-k is a
-    bounded ``TakeOrderedAndProject``.
+    Each article lists its different words, which count articles, and all its words, which
+    count occurrences; one aggregation then adds up both.  It combines map-side, so very
+    common terms do not concentrate rows in one task; the final top-k is a bounded
+    ``TakeOrderedAndProject``.
     """
-    ordered = article_words(store).select(F.array_sort("words").alias("ordered"))
-    marked = F.transform("ordered", lambda word, i: F.struct(
-        word.alias("term"),
-        ((i == 0) | (F.get("ordered", i - 1) != word)).cast("long").alias("is_first")))
-    terms = (explode_rows(ordered, marked, "w", keep=()).where(F.col("w.term") != "")
-             .groupBy(F.col("w.term").alias("term"))
-             .agg(F.sum("w.is_first").alias("doc_freq"), F.count(F.lit(1)).alias("tf")))
+    lists = article_words(store).select(F.inline(F.array(
+        F.struct(F.lit(1).alias("doc_freq"), F.lit(0).alias("tf"), F.array_distinct("words").alias("words")),
+        F.struct(F.lit(0).alias("doc_freq"), F.lit(1).alias("tf"), F.col("words")))))
+    terms = (explode_rows(lists, F.col("words"), "term", keep=("doc_freq", "tf")).where(F.col("term") != "")
+             .groupBy("term").agg(F.sum("doc_freq").alias("doc_freq"), F.sum("tf").alias("tf")))
     top = terms.orderBy(F.desc("doc_freq"), F.desc("tf"), F.asc("term")).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(F.desc("doc_freq"), F.desc("tf"), F.asc("term")))
