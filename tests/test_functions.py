@@ -2,7 +2,9 @@ import datetime as dt
 import time
 
 import pytest
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from warta.functions import dates, sentiment, text, web
 from warta.operators.features import explode_entries, hashing_tf, hashing_tf_rows, top_terms
@@ -114,6 +116,18 @@ def test_hashing_buckets_match_spark_ml(spark):
     assert [rows[i] for i in range(len(terms))] == [372, 467, 695, 286, 515, 704]
 
 
+def test_entries_are_read_from_what_vectors_store(spark):
+    schema = StructType([StructField("article_id", LongType()), StructField("v", VectorUDT())])
+    vectors = [(1, Vectors.sparse(1000, [3, 8, 999], [2.0, 0.0, 1.0])), (1, Vectors.dense([0.0, 5.0])),
+               (None, Vectors.sparse(1000, [0], [4.0])), (2, Vectors.sparse(1000, [], [])), (3, None)]
+    entries = explode_entries(spark.createDataFrame(vectors, schema), "v", "count")
+    assert sorted(map(tuple, entries.collect()), key=repr) == [
+        (1, 1, 5.0), (1, 3, 2.0), (1, 999, 1.0), (None, 0, 4.0)]
+    assert entries.dtypes == [("article_id", "bigint"), ("bucket", "int"), ("count", "double")]
+    # No function turns the vector into an array of all buckets.
+    assert "UDF(" not in entries._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_hashed_counts_of_stored_rows_skip_stop_words(spark):
     store = spark.createDataFrame([(1, "a spark", "spark"), (2, None, None)],
                                   "article_id long, title string, content string")

Read hashed term counts from the entries that vectors store

Symptom: idf_fit spent more than half of its time on turning vectors into rows.
Evidence: Each article's sparse vector was expanded to all 1,000 buckets, with an object made for each, only to drop those without a count. In a sample of 15,001 articles, none has more than 198 different words.
Fix: The rows come from the stored indices and values, with compiled built-ins. hashing_tf and tfidf_vectors share this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 552 -> 388 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 43 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2689 -> 1561 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.71 GB, longest task 70 -> 42 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 571 -> 333 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 44 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,15 +3,13 @@
 The vectors come from Spark ML's ``HashingTF`` and ``IDF`` (MurmurHash3
 x86-32, seed 42, modulo the number of buckets; ``idf = ln((N+1)/(df+1))``,
 no length normalization).  Tabular views ``(article_id, bucket, value)`` are
-taken from the vectors with array expressions on the JVM side, keeping only
-non-zero buckets.
+taken from the entries that sparse vectors store, keeping only non-zero buckets.
 """
 
 from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,14 +35,7 @@ def hashing_tf(words: DataFrame, num_features: int = NUM_FEATURES,
 def stored_buckets(vector: Column) -> Column:
     """The buckets that a vector stores a value for, in order; a dense vector stores all."""
     v = F.unwrap_udt(vector)
-    return F.coalesce(v["indices"], F.transform(v["values"], lambda _, i: i))
-
-
-def nonzero_entries(vector: Column, value_name: str) -> Column:
-    """Array of (bucket, value) structs for the non-zero entries of a vector."""
-    dense = vector_to_array(vector, "float64")
-    pairs = F.transform(dense, lambda v, i: F.struct(i.alias("bucket"), v.alias(value_name)))
-    return F.filter(pairs, lambda p: p[value_name] != 0)
+    return F.coalesce(v["indices"], F.sequence(F.lit(0), F.size(v["values"]) - 1))
 
 
 def explode_rows(df: DataFrame, array: Column, name: str, keep=("article_id",)) -> DataFrame:
@@ -61,9 +52,11 @@ def explode_rows(df: DataFrame, array: Column, name: str, keep=("article_id",))
 
 def explode_entries(df: DataFrame, vector_col: str, value_name: str,
                     keep=("article_id",)) -> DataFrame:
-    entries = explode_rows(df, nonzero_entries(F.col(vector_col), value_name), "e", keep)
-    return entries.select(*keep, F.col("e.bucket").alias("bucket"),
-                          F.col(f"e.{value_name}").alias(value_name))
+    """One row per non-zero entry of a vector, read from the entries that it stores."""
+    stored = F.arrays_zip(stored_buckets(F.col(vector_col)).alias("bucket"),
+                          F.unwrap_udt(vector_col)["values"].alias(value_name))
+    entries = explode_rows(df, stored, "e", keep)
+    return entries.select(*keep, "e.bucket", f"e.{value_name}").where(F.col(value_name) != 0)
 
 
 def hashing_tf_rows(store: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
